@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.functions import sqltext
 from salesfold.functions.periods import ALL_HISTORY, DayRange, ceil_day, month_start, parse_moment
 from salesfold.operators.views import order_view
 from salesfold.sources.store import Store
@@ -95,3 +96,37 @@ def inactive_clients(store: Store, as_of, cutoff_days: int = 30, since: DayRange
     return (lasts.where(F.col("last_purchase") < F.lit(bound))
             .withColumn("days_inactive", F.datediff(F.lit(t.date()), F.col("last_purchase")))
             .orderBy("last_purchase", "client"))
+
+
+# Reference SQL (DuckDB).  "Today" is midnight after the latest stored order date.
+_FIRSTS = f"""
+SELECT client, date AS first_purchase, total_sum AS first_order_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY client ORDER BY date, order_id) AS rn
+  FROM ({sqltext.ORDER_VIEW})) WHERE rn = 1
+"""
+_LASTS = f"""
+SELECT client, last_purchase, last_sum, orders_count, total_spent FROM (
+  SELECT client, date AS last_purchase, total_sum AS last_sum,
+         count(*) OVER (PARTITION BY client) AS orders_count,
+         CAST(sum(total_sum) OVER (PARTITION BY client) AS DECIMAL(24,2)) AS total_spent,
+         row_number() OVER (PARTITION BY client ORDER BY date DESC, order_id DESC) AS rn
+  FROM ({sqltext.ORDER_VIEW})) WHERE rn = 1
+"""
+CLIENT_FIRST_PURCHASE_SQL = _FIRSTS
+CLIENT_LAST_PURCHASE_SQL = _LASTS
+NEW_CUSTOMERS_SQL = f"""
+SELECT client, first_purchase, first_purchase AS first_purchase_date, first_order_sum,
+       CAST({sqltext.TODAY} - 7 AS DATE) AS period_start, CAST({sqltext.TODAY} - 1 AS DATE) AS period_end
+FROM ({_FIRSTS}) WHERE first_purchase >= {sqltext.TODAY} - 7 AND first_purchase < {sqltext.TODAY}
+ORDER BY client
+"""
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', first_purchase) AS DATE) AS month, count(*) AS new_clients,
+       CAST(sum(first_order_sum) AS DECIMAL(24,2)) AS first_orders_total
+FROM ({_FIRSTS}) GROUP BY 1 ORDER BY 1
+"""
+INACTIVE_CLIENTS_SQL = f"""
+SELECT *, CAST({sqltext.TODAY} - last_purchase AS INTEGER) AS days_inactive
+FROM ({_LASTS}) WHERE last_purchase < {sqltext.TODAY} - 30
+ORDER BY last_purchase, client
+"""

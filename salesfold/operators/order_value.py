@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.functions import sqltext
 from salesfold.functions.periods import ALL_HISTORY, DayRange, month_start
 from salesfold.functions.rounding import half_even_ratio
 from salesfold.operators.views import order_view
@@ -76,3 +77,30 @@ def average_check(store: Store, dim=None, period: DayRange = ALL_HISTORY) -> Dat
     if dim == "client_month":
         return average_check_client_month(store, period)
     return average_check_fallback(store, dim, period)
+
+
+# Reference SQL (DuckDB) over all history.
+AVERAGE_CHECK_OVERALL_SQL = f"""
+SELECT 'overall' AS dimension, {sqltext.ratio_sql('revenue', 'orders')} AS avg_check, orders, revenue
+FROM (SELECT count(DISTINCT order_id) AS orders,
+             CAST(coalesce(sum(total_sum), 0) AS DECIMAL(24,2)) AS revenue
+      FROM ({sqltext.ORDER_VIEW}))
+"""
+AVERAGE_CHECK_FALLBACK_SQL = f"""
+SELECT *, 'Unknown dim=''None'', used overall' AS note FROM ({AVERAGE_CHECK_OVERALL_SQL})
+"""
+
+
+def _grouped_sql(keys: str, order: str) -> str:
+    return f"""
+SELECT {keys}, {sqltext.ratio_sql('revenue', 'orders')} AS avg_check, orders, revenue
+FROM (SELECT {keys}, count(order_id) AS orders, CAST(sum(total_sum) AS DECIMAL(24,2)) AS revenue
+      FROM (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM ({sqltext.ORDER_VIEW}))
+      GROUP BY {keys})
+ORDER BY {order}
+"""
+
+
+AVERAGE_CHECK_CLIENT_SQL = _grouped_sql("client", "revenue / orders DESC, client")
+AVERAGE_CHECK_MONTH_SQL = _grouped_sql("month", "month")
+AVERAGE_CHECK_CLIENT_MONTH_SQL = _grouped_sql("client, month", "client, month")

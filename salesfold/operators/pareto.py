@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.functions import sqltext
 from salesfold.functions.classes import abc_category
 from salesfold.functions.periods import DayRange
 from salesfold.functions.rounding import half_even_ratio, percent_half_even
@@ -101,3 +102,19 @@ def abc_goods(store: Store, period: DayRange, cumulative: str = "rounded",
     return out.select("item", "total_revenue", "orders_count", "revenue_share",
                       "cumulative_share", "abc_category").orderBy(
         F.col("total_revenue").desc(), F.col("item").asc())
+
+
+# Reference SQL (DuckDB): lifetime revenue, and ABC classes over the 30 days
+# before midnight after the latest stored order date.
+REVENUE_BY_CLIENT_SQL = f"""
+SELECT client, CAST(sum(total_sum) AS DECIMAL(24,2)) AS total_revenue, count(DISTINCT order_id) AS orders_count
+FROM ({sqltext.ORDER_VIEW}) GROUP BY client
+"""
+REVENUE_BY_ITEM_SQL = f"""
+SELECT item, CAST(sum(line_total) AS DECIMAL(24,2)) AS total_revenue, count(DISTINCT order_id) AS orders_count
+FROM ({sqltext.LINE_VIEW}) GROUP BY item
+"""
+ABC_CLIENTS_SQL = sqltext.abc_sql(sqltext.ORDER_VIEW, "client", "total_sum", "rounded", True)
+ABC_CLIENTS_EXACT_SQL = sqltext.abc_sql(sqltext.ORDER_VIEW, "client", "total_sum", "exact", True)
+ABC_GOODS_SQL = sqltext.abc_sql(sqltext.LINE_VIEW, "item", "line_total", "rounded", False)
+ABC_GOODS_EXACT_SQL = sqltext.abc_sql(sqltext.LINE_VIEW, "item", "line_total", "exact", False)

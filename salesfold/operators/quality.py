@@ -120,3 +120,68 @@ def order_total_mismatch(store: Store) -> DataFrame:
     return (j.withColumn("difference", F.col("total_sum") - F.col("lines_total"))
             .where(F.col("difference") != 0)
             .select("order_id", "date", "total_sum", "lines_total", "line_count", "difference"))
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for table, schema in schemas.STORE.items():
+        key = _key_sql(table)
+        for f in schema.fields:
+            if not f.nullable:
+                parts.append(f"SELECT '{table}' AS table_name, 'not_null:{f.name}' AS rule, {key} AS row_key "
+                             f"FROM {table} WHERE {f.name} IS NULL")
+        keys = schemas.KEYS[table]
+        nn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(f"SELECT '{table}', 'duplicate_key', {key} FROM {table} WHERE {nn} "
+                     f"GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _key_sql(table: str) -> str:
+    keys = schemas.KEYS[table]
+    return " || '/' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+
+
+# Reference SQL (DuckDB).
+CHECK_CONSTRAINTS_SQL = _not_null_sql() + """
+UNION ALL
+SELECT 'order_headers', 'orphan:client_registry', order_id FROM order_headers o
+WHERE client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM client_registry c WHERE c.client_id = o.client_id)
+UNION ALL
+SELECT 'order_lines', 'orphan:order_headers', order_id || '/' || CAST(line_no AS VARCHAR) FROM order_lines l
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = l.order_id)
+UNION ALL
+SELECT 'order_lines', 'orphan:product_catalog', order_id || '/' || CAST(line_no AS VARCHAR) FROM order_lines l
+WHERE sku IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.sku = l.sku)
+"""
+NAMESAKE_CLIENTS_SQL = r"""
+WITH k AS (SELECT client_id, client_name,
+                  lower(regexp_replace(trim(nfc_normalize(client_name)), '\s+', ' ', 'g')) AS name_key
+           FROM client_registry),
+g AS (SELECT name_key, count(DISTINCT client_id) AS client_ids, count(DISTINCT client_name) AS spellings
+      FROM k GROUP BY name_key HAVING count(DISTINCT client_id) >= 2),
+o AS (SELECT kk.name_key, count(*) AS orders
+      FROM (SELECT DISTINCT client_id, name_key FROM k) kk JOIN order_headers h ON h.client_id = kk.client_id
+      GROUP BY kk.name_key)
+SELECT g.name_key, g.client_ids, g.spellings, coalesce(o.orders, 0) AS orders
+FROM g LEFT JOIN o ON g.name_key = o.name_key
+"""
+PRODUCT_NAME_VARIANTS_SQL = """
+WITH c AS (SELECT sku, min(product_name) AS catalogue_name FROM product_catalog GROUP BY sku),
+j AS (SELECT l.sku, l.product_name, c.catalogue_name FROM order_lines l LEFT JOIN c ON l.sku = c.sku)
+SELECT sku, min(catalogue_name) AS catalogue_name,
+       count(DISTINCT product_name) AS line_names,
+       count(*) FILTER (WHERE product_name IS NOT NULL AND product_name IS DISTINCT FROM catalogue_name) AS lines_differing,
+       count(*) FILTER (WHERE product_name IS NULL) AS lines_without_name
+FROM j GROUP BY sku
+HAVING count(DISTINCT product_name) >= 2
+    OR count(*) FILTER (WHERE product_name IS NOT NULL AND product_name IS DISTINCT FROM catalogue_name) > 0
+"""
+ORDER_TOTAL_MISMATCH_SQL = """
+SELECT o.order_id, o.date, o.total_sum, l.lines_total, l.line_count,
+       CAST(o.total_sum - l.lines_total AS DECIMAL(25,2)) AS difference
+FROM order_headers o
+JOIN (SELECT order_id, CAST(sum(total) AS DECIMAL(24,2)) AS lines_total, count(*) AS line_count
+      FROM order_lines GROUP BY order_id) l ON o.order_id = l.order_id
+WHERE o.total_sum <> l.lines_total
+"""

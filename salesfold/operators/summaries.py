@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.functions import sqltext
 from salesfold.functions.periods import DayRange
 from salesfold.sources.store import Store
 
@@ -89,3 +90,40 @@ def sample_orders_with_lines(store: Store, since: DayRange, n: int = 10, seed=0)
         F.col("created_at").alias("item_created_at"), F.col("vat").alias("item_vat"),
         F.col("selfcost").alias("item_selfcost"))
     return orders.join(lines, "order_id", "left").orderBy("order_id", "line_no")
+
+
+# Reference SQL (DuckDB).  Defaults: daily sales over the 90 days before midnight
+# after the latest stored order date; samples among orders of the latest 365 days.
+TOTAL_SALES_BY_CLIENT_SQL = """
+SELECT c.client_name, CAST(sum(o.total_sum) AS DECIMAL(24,2)) AS total_sales
+FROM client_registry c JOIN order_headers o ON c.client_id = o.client_id
+GROUP BY c.client_id, c.client_name ORDER BY total_sales DESC
+"""
+TOP_SELLING_PRODUCTS_SQL = """
+SELECT p.product_name, CAST(sum(l.qty) AS DECIMAL(25,3)) AS total_quantity
+FROM product_catalog p JOIN order_lines l ON p.sku = l.sku
+GROUP BY p.sku, p.product_name ORDER BY total_quantity DESC
+"""
+DAILY_SALES_SQL = f"""
+SELECT date, count(*) AS order_count, CAST(sum(total_sum) AS DECIMAL(24,2)) AS daily_total
+FROM order_headers WHERE date >= {sqltext.TODAY} - 90 AND date < {sqltext.TODAY}
+GROUP BY date ORDER BY date
+"""
+_SAMPLE_IDS = f"""
+SELECT DISTINCT order_id FROM (
+  SELECT order_id FROM order_headers WHERE date >= {sqltext.TODAY} - 365
+  ORDER BY md5('0:' || order_id), order_id LIMIT 10)
+"""
+SAMPLE_ORDERS_SQL = f"""
+SELECT order_id, min(date) AS date FROM order_headers
+WHERE order_id IN ({_SAMPLE_IDS}) GROUP BY order_id
+"""
+SAMPLE_ORDERS_WITH_LINES_SQL = f"""
+SELECT o.order_id, o.client_id, o.date, o.total_sum, o.price_type, o.status,
+       o.created_at AS sale_created_at, o.updated_at AS sale_updated_at,
+       l.line_no, l.sku, l.product_name, l.qty, l.price AS item_price, l.total AS item_total,
+       l.created_at AS item_created_at, l.vat AS item_vat, l.selfcost AS item_selfcost
+FROM (SELECT * FROM order_headers WHERE order_id IN ({_SAMPLE_IDS})) o
+LEFT JOIN order_lines l ON o.order_id = l.order_id
+ORDER BY o.order_id, l.line_no
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.functions import sqltext
 from salesfold.functions.periods import ALL_HISTORY, DayRange
 from salesfold.sources.store import Store
 
@@ -46,3 +47,13 @@ def orders_with_lines(store: Store) -> DataFrame:
     lines = store.lines.select("order_id", "line_no", "sku", "product_name", "qty", "price",
                                "total", "vat", "selfcost")
     return orders.join(lines, "order_id", "left")
+
+
+# Reference SQL of the views (DuckDB, tables registered under their names).
+ORDER_VIEW_SQL = sqltext.ORDER_VIEW
+LINE_VIEW_SQL = sqltext.LINE_VIEW
+ORDERS_WITH_LINES_SQL = """
+SELECT o.order_id, o.client_id, o.date, o.total_sum, o.price_type,
+       l.line_no, l.sku, l.product_name, l.qty, l.price, l.total, l.vat, l.selfcost
+FROM order_headers o LEFT JOIN order_lines l ON o.order_id = l.order_id
+"""
