@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -76,9 +77,22 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     The checkpoint directory is the one place every executor can read and write;
     it is taken from the session and never invented here.
     """
+    base = shared_dir(spark)
+    return os.path.join(base.rstrip("/"), f"salesfold-{label}-{uuid.uuid4().hex[:12]}")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session without one gets a fresh temporary folder of its own.
+    """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
-            "no shared checkpoint directory: call spark.sparkContext.setCheckpointDir(...) "
-            "or set spark.checkpoint.dir")
-    return os.path.join(base.rstrip("/"), f"salesfold-{label}-{uuid.uuid4().hex[:12]}")
+            "no shared checkpoint directory: set spark.checkpoint.dir to a folder every executor can reach")
+    base = tempfile.mkdtemp(prefix="salesfold-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
