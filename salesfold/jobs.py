@@ -463,3 +463,12 @@ def apply_confirmed_changes(spark: SparkSession, tables_dir: str, post_id: int |
     out_dir = out_dir or scratch_dir(spark, "apply")
     replay.commit_store(replay.apply_post(store, feed, post_id), out_dir)
     return replay.read_committed(spark, out_dir).orders
+
+
+def archive_raw_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every distinct post unchanged, by receipt day; returns the archive as read back."""
+    from salesfold.sources.store import read_posts, scratch_dir
+    from salesfold.streaming import archive
+    out_dir = out_dir or scratch_dir(spark, "archive")
+    archive.archive_posts(read_posts(spark, tables_dir), out_dir)
+    return archive.read_archive(spark, out_dir)

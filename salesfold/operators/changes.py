@@ -29,11 +29,11 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.sources import posts as raw
+from salesfold.sources.store import shared_dir
 
 RECORD_KEYS = ("id", "client", "date", "total_sum", "price_type", "confirmed", "items")
 LINE_KEYS = ("id", "name", "pcs", "price", "sum", "VAT", "selfcost")
@@ -134,8 +134,11 @@ class ChangeFeed:
     """The change feed parsed, typed and validated against a product catalogue.
 
     ``posts`` is the raw feed (``post_id, received_at, body``; repeated deliveries
-    allowed); ``catalog`` the product catalogue the feed is applied to.  Parsed
-    records and lines are persisted once, since every downstream table reads them.
+    allowed); ``catalog`` the product catalogue the feed is applied to.  The
+    typed records and lines, and the per-post status, are checkpointed into the
+    session's shared checkpoint folder: every downstream table reads them, the
+    JSON is parsed once, and a lost executor never sends the job back to the
+    raw bodies.
     """
 
     def __init__(self, posts: DataFrame, catalog: DataFrame, max_rounds: int = 64):
@@ -143,19 +146,28 @@ class ChangeFeed:
         self.catalog_skus = catalog.select("sku").where(F.col("sku").isNotNull())
         self.max_rounds = max_rounds
 
+    @staticmethod
+    def _materialize(df: DataFrame) -> DataFrame:
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def parsed(self) -> DataFrame:
         return raw.parse_bodies(self.posts)
 
+    @cached_property
+    def _typed(self) -> DataFrame:
+        return self._materialize(type_records(raw.explode_records(self.parsed)))
+
     @cached_property
     def records(self) -> DataFrame:
         """All records of well-formed bodies, typed, with ``problem``."""
-        return type_records(raw.explode_records(self.parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._typed.drop("rec", "items")
 
     @cached_property
     def lines(self) -> DataFrame:
         """All lines of confirmed records, typed."""
-        return type_lines(self.records).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(type_lines(self._typed))
 
     @cached_property
     def status(self) -> DataFrame:
@@ -171,9 +183,8 @@ class ChangeFeed:
         needs = (lines.where(F.col("name_is_null"))
                  .join(named, ["post_id", "sku"], "left_anti")
                  .join(self.catalog_skus, "sku", "left_anti")
-                 .groupBy("post_id", "received_at", "sku").agg(F.min("pos").alias("need_pos"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        carried = lines.select("post_id", "received_at", "sku").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+                 .groupBy("post_id", "received_at", "sku").agg(F.min("pos").alias("need_pos")))
+        carried = lines.select("post_id", "received_at", "sku").distinct()
         clean = (body.where(F.col("body_status") == raw.BODY_OK)
                  .join(first_problem, "post_id", "left_anti").select("post_id", "received_at"))
         accepted = self._settle(clean, needs, carried)
@@ -187,14 +198,14 @@ class ChangeFeed:
         base_pos, need_pos = F.col("_base.pos"), F.col("_need_pos")
         use_need = need_pos.isNotNull() & (base_pos.isNull() | (need_pos < base_pos))
         ok = F.col("body_status") == raw.BODY_OK
-        return out.select(
+        return self._materialize(out.select(
             "post_id", "received_at",
             F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"),
             F.when(~ok, F.lit(None).cast("int")).when(use_need, need_pos).otherwise(base_pos)
             .cast("int").alias("reject_pos"),
             F.when(~ok, F.col("body_status")).when(use_need, need_reason)
             .when(F.col("_base").isNotNull(), F.col("_base.problem")).alias("reason"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ))
 
     @staticmethod
     def _known_before(accepted: DataFrame, carried: DataFrame) -> DataFrame:
@@ -210,23 +221,23 @@ class ChangeFeed:
         in an accepted post ranked before it, so every added post is truly
         accepted; and by induction on arrival order every accepted post is
         eventually added.  Each round is a join over post-level rows; the
-        number of rounds is the longest chain of such dependencies.
+        number of rounds is the longest chain of such dependencies, and each
+        round's result is checkpointed so the plan does not grow with it.
         """
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
         need_posts = needs.select("post_id").distinct()
-        accepted = clean.join(need_posts, "post_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        size = accepted.count()
-        pending = clean.join(need_posts, "post_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        free = clean.join(need_posts, "post_id", "left_anti")
+        pending = clean.join(need_posts, "post_id", "left_semi")
         if pending.isEmpty():
-            return accepted
+            return free
+        accepted = self._materialize(free)
+        size = accepted.count()
         for _ in range(self.max_rounds):
             known = self._known_before(accepted, carried)
             blocked = (needs.join(pending.select("post_id"), "post_id", "left_semi")
                        .join(known, "sku", "left")
                        .where(F.col("_known").isNull() | (F.col("_known") >= post_rank()))
                        .select("post_id").distinct())
-            grown = clean.join(need_posts, "post_id", "left_anti").unionByName(
-                pending.join(blocked, "post_id", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
+            grown = self._materialize(free.unionByName(pending.join(blocked, "post_id", "left_anti")))
             new_size = grown.count()
             if new_size == size:
                 return grown
@@ -250,6 +261,11 @@ class ChangeFeed:
                 .select("post_id", "received_at", "pos", "order_id", "line_no", "sku", "product_name",
                         "qty", "price", "total", "vat", "selfcost"))
 
+    def unpersist(self) -> None:
+        """Drop references to the materialized parse; the feed must not be used afterwards."""
+        for name in ("_typed", "records", "lines", "status", "accepted_records", "accepted_lines"):
+            self.__dict__.pop(name, None)
+
     def for_post(self, post_id: int) -> "PostSlice":
         return PostSlice(self, post_id)
 

@@ -72,9 +72,13 @@ def compact_order_changes(records: DataFrame) -> DataFrame:
 
 
 def merge_orders(orders: DataFrame, records: DataFrame, deletes: bool = True,
-                 upserts: bool = True) -> DataFrame:
-    """Order headers after applying the records (see module doc)."""
-    outcomes = order_outcomes(records, deletes, upserts)
+                 upserts: bool = True, outcomes: DataFrame | None = None) -> DataFrame:
+    """Order headers after applying the records (see module doc).
+
+    ``outcomes`` may pass :func:`order_outcomes` of the same records and flags,
+    computed once for several merges.
+    """
+    outcomes = order_outcomes(records, deletes, upserts) if outcomes is None else outcomes
     keys = outcomes.select("order_id")
     unchanged = orders.join(keys, "order_id", "left_anti")
     winners = outcomes.where(F.col("win.confirmed"))
@@ -97,7 +101,8 @@ _LINE_VALUES = ("sku", "product_name", "qty", "price", "total", "vat", "selfcost
 
 
 def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes: bool = True,
-                upserts: bool = True, replace_lines: bool = False) -> DataFrame:
+                upserts: bool = True, replace_lines: bool = False,
+                outcomes: DataFrame | None = None) -> DataFrame:
     """Order lines after applying the records and their lines.
 
     By default lines are upserted by ``(order_id, line_no)``, replacing every
@@ -105,7 +110,7 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
     line count stay.  With ``replace_lines`` a re-sent order's lines replace all
     its stored lines.  A delete removes all lines of the order.
     """
-    outcomes = order_outcomes(records, deletes, upserts)
+    outcomes = order_outcomes(records, deletes, upserts) if outcomes is None else outcomes
     if replace_lines:
         return _replace_lines(stored, outcomes, lines)
     last_delete = outcomes.select("order_id", "last_delete")

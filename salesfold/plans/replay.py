@@ -18,34 +18,35 @@ from pyspark.sql import functions as F
 from salesfold.functions.periods import month_start
 from salesfold.operators import merge
 from salesfold.operators.changes import ChangeFeed
-from salesfold.sources.store import Store, read_store, write_store
+from salesfold.sources.store import Store, read_store, shared_dir, write_store
 
 COMMIT_MARKER = "_version_committed"
 
 
-def replay_feed(store: Store, feed: ChangeFeed, replace_lines: bool = False) -> Store:
-    """The store after every accepted post of ``feed``, in arrival order."""
-    recs, lines = feed.accepted_records, feed.accepted_lines
+def _merge_all(store: Store, recs: DataFrame, lines: DataFrame, replace_lines: bool) -> Store:
+    shared_dir(recs.sparkSession)
+    # one row per changed order; both fact merges read it, so it is computed once
+    outcomes = merge.order_outcomes(recs).checkpoint(eager=True)
     return Store(
         clients=merge.register_clients(store.clients, recs),
         products=merge.register_products(store.products, lines),
-        orders=merge.merge_orders(store.orders, recs),
-        lines=merge.merge_lines(store.lines, recs, lines, replace_lines=replace_lines),
+        orders=merge.merge_orders(store.orders, recs, outcomes=outcomes),
+        lines=merge.merge_lines(store.lines, recs, lines, replace_lines=replace_lines, outcomes=outcomes),
     )
 
 
+def replay_feed(store: Store, feed: ChangeFeed, replace_lines: bool = False) -> Store:
+    """The store after every accepted post of ``feed``, in arrival order."""
+    return _merge_all(store, feed.accepted_records, feed.accepted_lines, replace_lines)
+
+
 def apply_post(store: Store, feed: ChangeFeed, post_id: int, replace_lines: bool = False) -> Store:
     """The store after one accepted post: deletes first, then registrations and upserts."""
     accepted = feed.status.where((F.col("post_id") == F.lit(post_id)) & F.col("accepted")).count()
     if accepted == 0:
         raise ValueError(f"post {post_id} is not an accepted post of this feed")
     one = feed.for_post(post_id)
-    return Store(
-        clients=merge.register_clients(store.clients, one.records),
-        products=merge.register_products(store.products, one.lines),
-        orders=merge.merge_orders(store.orders, one.records),
-        lines=merge.merge_lines(store.lines, one.records, one.lines, replace_lines=replace_lines),
-    )
+    return _merge_all(store, one.records, one.lines, replace_lines)
 
 
 def commit_store(store: Store, out_dir: str) -> str:

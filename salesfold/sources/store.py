@@ -40,14 +40,29 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet``, or ``<root>/<name>`` when only that exists."""
     path = os.path.join(root, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in root else os.path.join(root, name)
+    bare = os.path.join(root, name)
+    if not path_exists(spark, path) and path_exists(spark, bare):
+        return bare
+    return path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table and conform it to its fixed schema."""
-    return conform(spark.read.parquet(table_path(root, name)), schemas.STORE[name])
+    """Read one stored table with its fixed schema.
+
+    Giving the schema skips Parquet footer inference (a Spark job per read) and
+    reads only the declared columns.
+    """
+    schema = schemas.STORE[name]
+    return conform(spark.read.schema(schema).parquet(table_path(spark, root, name)), schema)
 
 
 def read_store(spark: SparkSession, root: str) -> Store:
@@ -62,7 +77,8 @@ def read_store(spark: SparkSession, root: str) -> Store:
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     """Read the raw change feed ``order_posts`` (post_id, received_at, body)."""
-    return conform(spark.read.parquet(table_path(root, "order_posts")), schemas.POSTS)
+    return conform(spark.read.schema(schemas.POSTS).parquet(table_path(spark, root, "order_posts")),
+                   schemas.POSTS)
 
 
 def write_store(store: Store, out_dir: str, mode: str = "errorifexists") -> None:
