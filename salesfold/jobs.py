@@ -472,3 +472,37 @@ def archive_raw_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_dir(spark, "archive")
     archive.archive_posts(read_posts(spark, tables_dir), out_dir)
     return archive.read_archive(spark, out_dir)
+
+
+# --- tables, exports and the report entry point ----------------------------------
+
+def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create any missing stored table empty with its fixed types, then describe the columns.
+
+    Existing tables and their rows are left as they are; their columns are
+    checked against the fixed schema.
+    """
+    from salesfold.sources import ddl
+    ddl.create_missing_tables(spark, tables_dir)
+    ddl.check_columns(spark, tables_dir)
+    return ddl.describe_tables(spark)
+
+
+def run_report(spark: SparkSession, tables_dir: str, report: str = "abc_clients",
+               params: dict | None = None) -> DataFrame:
+    """Run a report chosen by name with parameters given as text."""
+    from salesfold.plans.catalog import run_report as run
+    return run(spark, tables_dir, report, params)
+
+
+def export_report(spark: SparkSession, tables_dir: str, report: str = "abc_clients",
+                  params: dict | None = None, out_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Run a report and write it as a labelled dataset; returns the dataset as read back."""
+    from salesfold.plans.catalog import run_report as run
+    from salesfold.sources.export import export_report as export
+    from salesfold.sources.store import scratch_dir
+    out_dir = out_dir or scratch_dir(spark, "export")
+    path = export(run(spark, tables_dir, report, params), out_dir, report, fmt=fmt)
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.parquet(path)
