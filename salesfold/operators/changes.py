@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.sources import posts as raw
-from salesfold.sources.store import shared_dir
+from salesfold.sources.store import materialize
 
 RECORD_KEYS = ("id", "client", "date", "total_sum", "price_type", "confirmed", "items")
 LINE_KEYS = ("id", "name", "pcs", "price", "sum", "VAT", "selfcost")
@@ -135,10 +135,10 @@ class ChangeFeed:
 
     ``posts`` is the raw feed (``post_id, received_at, body``; repeated deliveries
     allowed); ``catalog`` the product catalogue the feed is applied to.  The
-    typed records and lines, and the per-post status, are checkpointed into the
-    session's shared checkpoint folder: every downstream table reads them, the
-    JSON is parsed once, and a lost executor never sends the job back to the
-    raw bodies.
+    typed records and lines, and the per-post status, are written as tables in
+    the session's shared checkpoint folder: every downstream table reads them,
+    the JSON is parsed once, and a lost executor never sends the job back to
+    the raw bodies.
     """
 
     def __init__(self, posts: DataFrame, catalog: DataFrame, max_rounds: int = 64):
@@ -147,9 +147,8 @@ class ChangeFeed:
         self.max_rounds = max_rounds
 
     @staticmethod
-    def _materialize(df: DataFrame) -> DataFrame:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+    def _materialize(df: DataFrame, label: str) -> DataFrame:
+        return materialize(df, label)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -157,7 +156,7 @@ class ChangeFeed:
 
     @cached_property
     def _typed(self) -> DataFrame:
-        return self._materialize(type_records(raw.explode_records(self.parsed)))
+        return self._materialize(type_records(raw.explode_records(self.parsed)), "feed-records")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -166,8 +165,8 @@ class ChangeFeed:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """All lines of confirmed records, typed."""
-        return self._materialize(type_lines(self._typed))
+        """All lines of confirmed records, typed (exploded from the written records)."""
+        return type_lines(self._typed)
 
     @cached_property
     def status(self) -> DataFrame:
@@ -205,7 +204,7 @@ class ChangeFeed:
             .cast("int").alias("reject_pos"),
             F.when(~ok, F.col("body_status")).when(use_need, need_reason)
             .when(F.col("_base").isNotNull(), F.col("_base.problem")).alias("reason"),
-        ))
+        ), "feed-status")
 
     @staticmethod
     def _known_before(accepted: DataFrame, carried: DataFrame) -> DataFrame:
@@ -229,7 +228,7 @@ class ChangeFeed:
         pending = clean.join(need_posts, "post_id", "left_semi")
         if pending.isEmpty():
             return free
-        accepted = self._materialize(free)
+        accepted = self._materialize(free, "feed-accepted")
         size = accepted.count()
         for _ in range(self.max_rounds):
             known = self._known_before(accepted, carried)
@@ -237,7 +236,8 @@ class ChangeFeed:
                        .join(known, "sku", "left")
                        .where(F.col("_known").isNull() | (F.col("_known") >= post_rank()))
                        .select("post_id").distinct())
-            grown = self._materialize(free.unionByName(pending.join(blocked, "post_id", "left_anti")))
+            grown = self._materialize(free.unionByName(pending.join(blocked, "post_id", "left_anti")),
+                                      "feed-accepted")
             new_size = grown.count()
             if new_size == size:
                 return grown

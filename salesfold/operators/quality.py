@@ -15,6 +15,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesfold import schemas
 from salesfold.sources.store import Store
@@ -68,7 +69,7 @@ def _orphans(child: DataFrame, table: str, ref: str, parent: DataFrame, key: str
     return _violations(missing, table, rule, F.lit(True))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Unicode NFC form, trimmed, white-space runs made one space, lower-cased."""
     return names.map(lambda s: None if s is None else

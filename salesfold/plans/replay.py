@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 from salesfold.functions.periods import month_start
 from salesfold.operators import merge
 from salesfold.operators.changes import ChangeFeed
-from salesfold.sources.store import Store, read_store, shared_dir, write_store
+from salesfold.sources.store import Store, materialize, read_store, write_store
 
 COMMIT_MARKER = "_version_committed"
 
 
 def _merge_all(store: Store, recs: DataFrame, lines: DataFrame, replace_lines: bool) -> Store:
-    shared_dir(recs.sparkSession)
     # one row per changed order; both fact merges read it, so it is computed once
-    outcomes = merge.order_outcomes(recs).checkpoint(eager=True)
+    outcomes = materialize(merge.order_outcomes(recs), "order-outcomes")
     return Store(
         clients=merge.register_clients(store.clients, recs),
         products=merge.register_products(store.products, lines),

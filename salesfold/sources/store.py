@@ -112,3 +112,16 @@ def shared_dir(spark: SparkSession) -> str:
     base = tempfile.mkdtemp(prefix="salesfold-")
     spark.sparkContext.setCheckpointDir(base)
     return spark.sparkContext.getCheckpointDir() or base
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later plans start from a plain scan, the input is
+    computed once, and a lost executor re-reads the written files instead of
+    recomputing the input.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import golden
-import pytest
 from golden import line, order
 
 from salesfold.operators import changes
@@ -121,11 +120,11 @@ BAD = [
 ]
 
 
-@pytest.mark.parametrize("body,pos", BAD)
-def test_rejected_posts_change_nothing(spark, body, pos):
-    feed, t = run(spark, body)
-    status = feed.status.collect()[0]
-    assert not status.accepted and status.reject_pos == pos and status.reason
+def test_rejected_posts_change_nothing(spark):
+    feed, t = run(spark, *[body for body, _ in BAD])
+    status = {r.post_id: r for r in feed.status.collect()}
+    for i, (_, pos) in enumerate(BAD, start=1):
+        assert not status[i].accepted and status[i].reject_pos == pos and status[i].reason, i
     assert set(t["orders"]) == {o[0] for o in golden.ORDERS}
     assert len(t["lines"]) == len(golden.LINES)
 
