@@ -86,8 +86,9 @@ def type_records(records: DataFrame) -> DataFrame:
     items = F.try_variant_get(rec, "$.items", "array<variant>")
     order_key = F.coalesce(_text(rec, "order_id"), _text(rec, "id"))
     client_key = F.coalesce(_text(rec, "client_id"), _text(rec, "client"))
+    keep = [c for c in ("body_status",) if c in records.columns]
     typed = records.select(
-        "post_id", "received_at", F.col("pos").cast("int").alias("pos"), "rec",
+        "post_id", "received_at", *keep, F.col("pos").cast("int").alias("pos"), "rec",
         _first_missing(rec, RECORD_KEYS).alias("_missing"),
         confirmed_is_bool.alias("_bool"), confirmed.alias("confirmed"), items.alias("items"),
         _text(rec, "id").alias("_id"), order_key.alias("order_id"), client_key.alias("client_id"),
@@ -156,22 +157,29 @@ class ChangeFeed:
 
     @cached_property
     def _typed(self) -> DataFrame:
-        return self._materialize(type_records(raw.explode_records(self.parsed)), "feed-records")
+        """Typed records plus one row (``pos`` NULL) per post whose body is not an array
+        of records; written once."""
+        exploded = self.parsed.select(
+            "post_id", "received_at", "body_status",
+            F.posexplode_outer(F.when(F.col("body_status") == raw.BODY_OK, F.col("records")))
+            .alias("pos", "rec"))
+        return self._materialize(type_records(exploded), "feed-records")
 
     @cached_property
     def records(self) -> DataFrame:
         """All records of well-formed bodies, typed, with ``problem``."""
-        return self._typed.drop("rec", "items")
+        return self._typed.where(F.col("pos").isNotNull()).drop("rec", "items", "body_status")
 
     @cached_property
     def lines(self) -> DataFrame:
         """All lines of confirmed records, typed (exploded from the written records)."""
-        return type_lines(self._typed)
+        return type_lines(self._typed.where(F.col("pos").isNotNull()))
 
     @cached_property
     def status(self) -> DataFrame:
         """``post_id, received_at, accepted, reject_pos, reason`` for every distinct post."""
-        body = self.parsed.select("post_id", "received_at", "body_status")
+        body = self._typed.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(
+            "post_id", "received_at", "body_status")
         first_problem = (self.records.where(F.col("problem").isNotNull())
                          .groupBy("post_id")
                          .agg(F.min(F.struct("pos", "problem")).alias("_base")))
@@ -179,13 +187,22 @@ class ChangeFeed:
         lines = self.lines.where(F.col("sku").isNotNull())
         named = lines.where(~F.col("name_is_null") & F.col("product_name").isNotNull()).select(
             "post_id", "sku").distinct()
-        needs = (lines.where(F.col("name_is_null"))
-                 .join(named, ["post_id", "sku"], "left_anti")
-                 .join(self.catalog_skus, "sku", "left_anti")
-                 .groupBy("post_id", "received_at", "sku").agg(F.min("pos").alias("need_pos")))
+        needs = self._materialize(
+            lines.where(F.col("name_is_null"))
+            .join(named, ["post_id", "sku"], "left_anti")
+            .join(self.catalog_skus, "sku", "left_anti")
+            .groupBy("post_id", "received_at", "sku").agg(F.min("pos").alias("need_pos")), "feed-needs")
+        ok = F.col("body_status") == raw.BODY_OK
+        base_pos = F.col("_base.pos")
+        base_reason = F.when(F.col("_base").isNotNull(), F.col("_base.problem"))
+        if needs.isEmpty():
+            out = body.join(first_problem, "post_id", "left").select(
+                "post_id", "received_at", (ok & F.col("_base").isNull()).alias("accepted"),
+                F.when(ok, base_pos).cast("int").alias("reject_pos"),
+                F.when(~ok, F.col("body_status")).otherwise(base_reason).alias("reason"))
+            return self._materialize(out, "feed-status")
         carried = lines.select("post_id", "received_at", "sku").distinct()
-        clean = (body.where(F.col("body_status") == raw.BODY_OK)
-                 .join(first_problem, "post_id", "left_anti").select("post_id", "received_at"))
+        clean = (body.where(ok).join(first_problem, "post_id", "left_anti").select("post_id", "received_at"))
         accepted = self._settle(clean, needs, carried)
         known = self._known_before(accepted, carried)
         unmet = (needs.join(known, "sku", "left")
@@ -194,16 +211,15 @@ class ChangeFeed:
         need_reason = F.lit("line without a name for a SKU not registered yet")
         out = (body.join(first_problem, "post_id", "left").join(unmet, "post_id", "left")
                .join(accepted.select("post_id", F.lit(True).alias("_ok")), "post_id", "left"))
-        base_pos, need_pos = F.col("_base.pos"), F.col("_need_pos")
+        need_pos = F.col("_need_pos")
         use_need = need_pos.isNotNull() & (base_pos.isNull() | (need_pos < base_pos))
-        ok = F.col("body_status") == raw.BODY_OK
         return self._materialize(out.select(
             "post_id", "received_at",
             F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"),
             F.when(~ok, F.lit(None).cast("int")).when(use_need, need_pos).otherwise(base_pos)
             .cast("int").alias("reject_pos"),
-            F.when(~ok, F.col("body_status")).when(use_need, need_reason)
-            .when(F.col("_base").isNotNull(), F.col("_base.problem")).alias("reason"),
+            F.when(~ok, F.col("body_status")).when(use_need, need_reason).otherwise(base_reason)
+            .alias("reason"),
         ), "feed-status")
 
     @staticmethod
@@ -226,8 +242,6 @@ class ChangeFeed:
         need_posts = needs.select("post_id").distinct()
         free = clean.join(need_posts, "post_id", "left_anti")
         pending = clean.join(need_posts, "post_id", "left_semi")
-        if pending.isEmpty():
-            return free
         accepted = self._materialize(free, "feed-accepted")
         size = accepted.count()
         for _ in range(self.max_rounds):
