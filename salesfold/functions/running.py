@@ -30,17 +30,21 @@ def _after(value_col: str, key_col: str, bound) -> F.Column:
 
 def ranked_running_sums(df: DataFrame, value_col: str, key_col: str, sums: dict[str, str],
                         single_task_rows: int = SINGLE_TASK_ROWS,
-                        ranges: int | None = None, seed: int = 17) -> DataFrame:
+                        ranges: int | None = None, seed: int = 17, rows: int | None = None) -> DataFrame:
     """Add running sums ``out <- sum(src)`` over the rank (``value_col`` desc, ``key_col`` asc).
 
     ``key_col`` must be unique so the rank is total.  ``sums`` maps output column
-    to source column.  The row count decides the strategy (see module doc).
+    to source column.  The row count (``rows``, counted here when not given)
+    decides the strategy (see module doc); callers that know it pass it and
+    keep ``df`` cached themselves.
     """
     order = [F.col(value_col).desc(), F.col(key_col).asc()]
     spark = df.sparkSession
-    # the input is an aggregate; keep it so counting and ranking read it once
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
+    if rows is None:
+        # the input is an aggregate; keep it so counting and ranking read it once
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.count()
+    n = rows
     if n <= single_task_rows:
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select("*", *[F.sum(src).over(w).alias(out) for out, src in sums.items()])

@@ -9,13 +9,21 @@ so a report over a restored or delayed store still covers its most recent data.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesfold import schemas
 from salesfold.functions.periods import ALL_HISTORY, inclusive_range, report_period, since
-from salesfold.operators import lifecycle, order_value, pareto, quality, summaries, views
-from salesfold.sources.store import Store, read_store
+from salesfold.operators import changes, lifecycle, merge, order_value, pareto, quality, summaries, views
+from salesfold.operators.changes import ChangeFeed
+from salesfold.plans import replay
+from salesfold.sources import ddl
+from salesfold.sources import posts as raw_posts
+from salesfold.sources.export import export_report as export
+from salesfold.sources.store import Store, conform, read_posts, read_store, scratch_dir
+from salesfold.streaming import archive
 
 
 def latest_as_of(store: Store) -> dt.datetime:
@@ -245,86 +253,70 @@ def order_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- change feed ----------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str):
-    from salesfold.operators.changes import ChangeFeed
-    from salesfold.sources.store import read_posts
     store = read_store(spark, tables_dir)
     return store, ChangeFeed(read_posts(spark, tables_dir), store.products)
 
 
 def parse_order_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's JSON array split into one row per record, with its position."""
-    from salesfold.sources import posts
-    from salesfold.sources.store import read_posts
-    return posts.parse_order_posts(read_posts(spark, tables_dir))
+    return raw_posts.parse_order_posts(read_posts(spark, tables_dir))
 
 
 def validate_order_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts the ingest rejects, with the position of the first bad record."""
-    from salesfold.operators import changes
     return changes.validate_order_posts(_feed(spark, tables_dir)[1])
 
 
 def normalize_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of accepted posts with resolved order and client keys."""
-    from salesfold.operators import changes
     return changes.normalize_order_records(_feed(spark, tables_dir)[1])
 
 
 def explode_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines of confirmed records of accepted posts."""
-    from salesfold.operators import changes
     return changes.explode_post_lines(_feed(spark, tables_dir)[1])
 
 
 def order_delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete requests of accepted posts, marked by whether the order is stored."""
-    from salesfold.operators import changes
     store, feed = _feed(spark, tables_dir)
     return changes.order_delete_requests(feed, store.orders)
 
 
 def new_clients_in_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client keys of accepted posts that the registry does not hold yet."""
-    from salesfold.operators import changes
     store, feed = _feed(spark, tables_dir)
     return changes.new_clients_in_posts(feed, store.clients)
 
 
 def new_products_in_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKUs of accepted posts that the catalogue does not hold yet."""
-    from salesfold.operators import changes
     store, feed = _feed(spark, tables_dir)
     return changes.new_products_in_posts(feed, store.products)
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-post record and line counts as the ingest reply reports them."""
-    from salesfold.operators import changes
     return changes.ingest_counts(_feed(spark, tables_dir)[1])
 
 
 def compact_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net effect of the whole feed per order key."""
-    from salesfold.operators import merge
     return merge.compact_order_changes(_feed(spark, tables_dir)[1].accepted_records)
 
 
 def duplicate_post_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts delivered twice or re-sent with an identical body."""
-    from salesfold.operators import changes
-    from salesfold.sources.store import read_posts
     return changes.duplicate_post_deliveries(read_posts(spark, tables_dir))
 
 
 def late_order_changes(spark: SparkSession, tables_dir: str, max_lag_days: int = 30) -> DataFrame:
     """Confirmed records dated long before their arrival, or after it."""
-    from salesfold.operators import changes
     return changes.late_order_changes(_feed(spark, tables_dir)[1], max_lag_days)
 
 
 def affected_report_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months whose stored orders the feed alters."""
-    from salesfold.plans import replay
     store, feed = _feed(spark, tables_dir)
     return replay.affected_report_months(feed, store.orders)
 
@@ -334,8 +326,6 @@ def affected_report_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  replace_lines: bool = False) -> Store:
     """Apply the whole feed and write the four resulting tables; returns them as read back."""
-    from salesfold.plans import replay
-    from salesfold.sources.store import scratch_dir
     store, feed = _feed(spark, tables_dir)
     out_dir = out_dir or scratch_dir(spark, "replay")
     replay.commit_store(replay.replay_feed(store, feed, replace_lines), out_dir)
@@ -364,8 +354,6 @@ def replay_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def stale_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines left above a re-sent order's new line count after the whole feed."""
-    from salesfold.plans import replay
-    from salesfold.sources.store import scratch_dir
     store, feed = _feed(spark, tables_dir)
     out_dir = out_dir or scratch_dir(spark, "replay")
     replay.commit_store(replay.replay_feed(store, feed), out_dir)
@@ -378,17 +366,12 @@ def check_replayed_constraints(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def _one_post(spark, tables_dir, post_id):
-    from salesfold.plans import replay
     store, feed = _feed(spark, tables_dir)
     post_id = replay.largest_accepted_post(feed) if post_id is None else post_id
     return store, feed, post_id
 
 
 def _write_one(df: DataFrame, spark: SparkSession, name: str, out_dir: str | None) -> DataFrame:
-    import os
-
-    from salesfold import schemas
-    from salesfold.sources.store import conform, scratch_dir
     out_dir = out_dir or scratch_dir(spark, name)
     path = os.path.join(out_dir, f"{name}.parquet")
     conform(df, schemas.STORE[name]).write.mode("overwrite").parquet(path)
@@ -398,7 +381,6 @@ def _write_one(df: DataFrame, spark: SparkSession, name: str, out_dir: str | Non
 def register_clients(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Client registry after registering one post's unseen clients (default: the largest post)."""
-    from salesfold.operators import merge
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     out = merge.register_clients(store.clients, feed.for_post(post_id).records)
     return _write_one(out, spark, "client_registry", out_dir)
@@ -407,7 +389,6 @@ def register_clients(spark: SparkSession, tables_dir: str, post_id: int | None =
 def register_products(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Catalogue after registering one post's unseen SKUs."""
-    from salesfold.operators import merge
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     out = merge.register_products(store.products, feed.for_post(post_id).lines)
     return _write_one(out, spark, "product_catalog", out_dir)
@@ -416,7 +397,6 @@ def register_products(spark: SparkSession, tables_dir: str, post_id: int | None
 def upsert_order_headers(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Order headers after upserting one post's confirmed records (its deletes ignored)."""
-    from salesfold.operators import merge
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     out = merge.merge_orders(store.orders, feed.for_post(post_id).records, deletes=False)
     return _write_one(out, spark, "order_headers", out_dir)
@@ -425,7 +405,6 @@ def upsert_order_headers(spark: SparkSession, tables_dir: str, post_id: int | No
 def upsert_order_lines(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Order lines after upserting one post's lines by order and line number."""
-    from salesfold.operators import merge
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     one = feed.for_post(post_id)
     out = merge.merge_lines(store.lines, one.records, one.lines, deletes=False)
@@ -435,7 +414,6 @@ def upsert_order_lines(spark: SparkSession, tables_dir: str, post_id: int | None
 def replace_order_lines(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """Order lines where each re-sent order's lines replace all its stored lines."""
-    from salesfold.operators import merge
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     one = feed.for_post(post_id)
     out = merge.merge_lines(store.lines, one.records, one.lines, deletes=False, replace_lines=True)
@@ -445,8 +423,6 @@ def replace_order_lines(spark: SparkSession, tables_dir: str, post_id: int | Non
 def delete_orders_cascade(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Order headers (and lines, written alongside) without one post's deleted orders."""
-    from salesfold.operators import merge
-    from salesfold.sources.store import scratch_dir
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     orders, lines = merge.delete_orders_cascade(store.orders, store.lines, feed.for_post(post_id).records)
     out_dir = out_dir or scratch_dir(spark, "delete")
@@ -457,8 +433,6 @@ def delete_orders_cascade(spark: SparkSession, tables_dir: str, post_id: int | N
 def apply_confirmed_changes(spark: SparkSession, tables_dir: str, post_id: int | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Apply one post to all four tables, committed together; returns the order headers."""
-    from salesfold.plans import replay
-    from salesfold.sources.store import scratch_dir
     store, feed, post_id = _one_post(spark, tables_dir, post_id)
     out_dir = out_dir or scratch_dir(spark, "apply")
     replay.commit_store(replay.apply_post(store, feed, post_id), out_dir)
@@ -467,8 +441,6 @@ def apply_confirmed_changes(spark: SparkSession, tables_dir: str, post_id: int |
 
 def archive_raw_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every distinct post unchanged, by receipt day; returns the archive as read back."""
-    from salesfold.sources.store import read_posts, scratch_dir
-    from salesfold.streaming import archive
     out_dir = out_dir or scratch_dir(spark, "archive")
     archive.archive_posts(read_posts(spark, tables_dir), out_dir)
     return archive.read_archive(spark, out_dir)
@@ -482,7 +454,6 @@ def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     Existing tables and their rows are left as they are; their columns are
     checked against the fixed schema.
     """
-    from salesfold.sources import ddl
     ddl.create_missing_tables(spark, tables_dir)
     ddl.check_columns(spark, tables_dir)
     return ddl.describe_tables(spark)
@@ -499,8 +470,6 @@ def export_report(spark: SparkSession, tables_dir: str, report: str = "abc_clien
                   params: dict | None = None, out_dir: str | None = None, fmt: str = "csv") -> DataFrame:
     """Run a report and write it as a labelled dataset; returns the dataset as read back."""
     from salesfold.plans.catalog import run_report as run
-    from salesfold.sources.export import export_report as export
-    from salesfold.sources.store import scratch_dir
     out_dir = out_dir or scratch_dir(spark, "export")
     path = export(run(spark, tables_dir, report, params), out_dir, report, fmt=fmt)
     if fmt == "csv":

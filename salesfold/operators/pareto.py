@@ -13,6 +13,7 @@ rest C.  Two ways to form the running share are offered:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,17 +65,21 @@ def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded",
     """
     if cumulative not in ("rounded", "exact"):
         raise ValueError(f"cumulative must be 'rounded' or 'exact', not {cumulative!r}")
+    # one row per client or item: cached, so the grand total, the row count and
+    # the ranking all read the aggregate instead of recomputing it from the facts
+    revenue = revenue.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = revenue.count()
     grand = revenue.agg(F.sum("total_revenue").alias("_grand"))
     # `grand` is a single row
     with_share = (revenue.crossJoin(F.broadcast(grand))
                   .withColumn("revenue_share", percent_half_even(F.col("total_revenue"), F.col("_grand")).cast(SHARE)))
     if cumulative == "rounded":
         ranked = ranked_running_sums(with_share, "total_revenue", key,
-                                     {"cumulative_share": "revenue_share"}, single_task_rows)
+                                     {"cumulative_share": "revenue_share"}, single_task_rows, rows=rows)
         ranked = ranked.withColumn("cumulative_share", F.col("cumulative_share").cast(SHARE))
     else:
         ranked = ranked_running_sums(with_share, "total_revenue", key,
-                                     {"_running": "total_revenue"}, single_task_rows)
+                                     {"_running": "total_revenue"}, single_task_rows, rows=rows)
         ranked = ranked.withColumn(
             "cumulative_share", percent_half_even(F.col("_running"), F.col("_grand")).cast(SHARE))
     return ranked.withColumn("abc_category", abc_category("cumulative_share")).drop("_grand", "_running")

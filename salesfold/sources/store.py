@@ -81,10 +81,21 @@ def read_posts(spark: SparkSession, root: str) -> DataFrame:
                    schemas.POSTS)
 
 
+# Sort order within each written file: Parquet keeps min/max per row group, so
+# reports filtering on order dates and lookups of a few orders skip most groups.
+CLUSTER_BY = {
+    "order_headers": ["date", "order_id"],
+    "order_lines": ["order_id", "line_no"],
+}
+
+
 def write_store(store: Store, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the four tables as Parquet folders ``<out_dir>/<table>.parquet``."""
     for name, df in store.as_dict().items():
-        conform(df, schemas.STORE[name]).write.mode(mode).parquet(os.path.join(out_dir, f"{name}.parquet"))
+        out = conform(df, schemas.STORE[name])
+        if name in CLUSTER_BY:
+            out = out.sortWithinPartitions(*CLUSTER_BY[name])
+        out.write.mode(mode).parquet(os.path.join(out_dir, f"{name}.parquet"))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
