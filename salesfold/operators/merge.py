@@ -11,7 +11,9 @@ order, because each output row is decided by a rank over the changes:
 * an order's stored lines and created_at survive only if no delete of the
   order was applied; after its last delete the order starts afresh.
 
-Each merge is a union of three branches: unchanged stored rows (an anti join
+Every output keeps the stored table's columns, names and types (the branches
+carry the typed change values), so merges chain without re-casting.  Each
+merge is a union of three branches: unchanged stored rows (an anti join
 with the changed keys), updated stored rows (an inner join) and inserted rows
 (the changed keys the table lacks).  When the changes are small Spark's
 adaptive execution broadcasts them, so the large stored table is never
@@ -23,9 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesfold import schemas
 from salesfold.operators.changes import post_rank
-from salesfold.sources.store import conform
 
 
 def _select_changes(records: DataFrame, deletes: bool, upserts: bool) -> DataFrame:
@@ -94,7 +94,7 @@ def merge_orders(orders: DataFrame, records: DataFrame, deletes: bool = True,
         F.col("win.total_sum").alias("total_sum"), F.col("win.price_type").alias("price_type"),
         F.lit("confirmed").alias("status"), F.col("inserted_at").alias("created_at"),
         F.col("win.received_at").alias("updated_at"))
-    return conform(unchanged.unionByName(updated).unionByName(inserted), schemas.ORDERS)
+    return unchanged.unionByName(updated).unionByName(inserted)
 
 
 _LINE_VALUES = ("sku", "product_name", "qty", "price", "total", "vat", "selfcost")
@@ -132,7 +132,7 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
         "order_id", "line_no", *values, F.col("created_at"))
     inserted = changed.join(kept.select("order_id", "line_no"), ["order_id", "line_no"], "left_anti").select(
         "order_id", "line_no", *values, F.col("first_at").alias("created_at"))
-    return conform(unchanged.unionByName(updated).unionByName(inserted), schemas.LINES)
+    return unchanged.unionByName(updated).unionByName(inserted)
 
 
 def _replace_lines(stored: DataFrame, outcomes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _replace_lines(stored: DataFrame, outcomes: DataFrame, lines: DataFrame) ->
         F.col("win.received_at").alias("created_at"))
     fresh = lines.join(winners, ["order_id", "post_id", "pos"], "inner").select(
         "order_id", "line_no", *_LINE_VALUES, "created_at")
-    return conform(stored.join(touched, "order_id", "left_anti").unionByName(fresh), schemas.LINES)
+    return stored.join(touched, "order_id", "left_anti").unionByName(fresh)
 
 
 def register_clients(clients: DataFrame, records: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def register_clients(clients: DataFrame, records: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("phone"),
         F.lit(None).cast("string").alias("address"),
         F.col("_f.received_at").alias("created_at"), F.col("_f.received_at").alias("updated_at"))
-    return conform(clients.unionByName(new), schemas.CLIENTS)
+    return clients.unionByName(new)
 
 
 def register_products(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def register_products(products: DataFrame, lines: DataFrame) -> DataFrame:
            ("unit_price", "decimal(14,2)"), ("cost_price", "decimal(14,2)"))],
         F.lit(True).alias("is_active"),
         F.col("_first.received_at").alias("created_at"), F.col("_first.received_at").alias("updated_at"))
-    return conform(products.unionByName(new), schemas.PRODUCTS)
+    return products.unionByName(new)
 
 
 def delete_orders_cascade(orders: DataFrame, lines: DataFrame, records: DataFrame):
