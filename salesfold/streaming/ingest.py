@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesfold import schemas
+from salesfold.functions.periods import parse_day
 from salesfold.operators.changes import ChangeFeed
 from salesfold.plans.replay import COMMIT_MARKER, replay_feed
 from salesfold.sources.store import Store, read_store, write_store
@@ -115,11 +116,20 @@ def current_store(spark: SparkSession, state_dir: str, base_dir: str) -> Store:
     return read_store(spark, latest if latest else base_dir)
 
 
-def current_daily_sales(spark: SparkSession, state_dir: str, base_dir: str) -> DataFrame:
+def current_daily_sales(spark: SparkSession, state_dir: str, base_dir: str,
+                        date_from=None, date_to=None) -> DataFrame:
+    """``date, order_count, daily_total`` of the newest committed version, optionally
+    within an inclusive date range."""
     latest = state.latest_before(spark, state_dir)
     if latest is None:
-        return daily_figures(read_store(spark, base_dir).orders)
-    return spark.read.parquet(os.path.join(latest, f"{DAILY}.parquet"))
+        daily = daily_figures(read_store(spark, base_dir).orders)
+    else:
+        daily = spark.read.parquet(os.path.join(latest, f"{DAILY}.parquet"))
+    if date_from is not None:
+        daily = daily.where(F.col("date") >= F.lit(parse_day(date_from)))
+    if date_to is not None:
+        daily = daily.where(F.col("date") <= F.lit(parse_day(date_to)))
+    return daily
 
 
 def post_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -52,3 +52,17 @@ def test_bucketed_running_sums_equal_single_task(spark):
         total += v
         want[k] = total
     assert {r.key: r.run for r in many.collect()} == want
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from salesfold import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            out.append([tuple(r) for r in jobs.abc_clients_exact(spark, sf001, period_days=90).collect()])
+            out.append(sorted(map(tuple, jobs.average_check_client_month(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert out[0] == out[2] and out[1] == out[3]
