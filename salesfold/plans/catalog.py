@@ -10,7 +10,6 @@ rather than a silently dropped filter.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
@@ -59,12 +58,20 @@ class Report:
     params: tuple[str, ...]
 
 
+def _average_check(spark: SparkSession, tables_dir: str, dim=None, **kw) -> DataFrame:
+    by_dim = {"overall": jobs.average_check_overall, "client": jobs.average_check_client,
+              "month": jobs.average_check_month, "client_month": jobs.average_check_client_month}
+    if dim in by_dim:
+        return by_dim[dim](spark, tables_dir, **kw)
+    return jobs.average_check_fallback(spark, tables_dir, dim=dim, **kw)
+
+
 REPORTS: dict[str, Report] = {
     "abc_clients": Report("ABC analysis of clients", jobs.abc_clients,
                           ("as_of", "period_days", "date_from", "date_to", "cumulative")),
     "abc_goods": Report("ABC analysis of goods", jobs.abc_goods,
                         ("as_of", "period_days", "date_from", "date_to", "cumulative")),
-    "average_check": Report("Average check", None,
+    "average_check": Report("Average check", _average_check,
                             ("dim", "as_of", "period_days", "date_from", "date_to")),
     "new_customers": Report("New customers", jobs.new_customers,
                             ("as_of", "period_days", "date_from", "date_to")),
@@ -78,14 +85,6 @@ REPORTS: dict[str, Report] = {
 }
 
 
-def _average_check(spark: SparkSession, tables_dir: str, dim=None, **kw) -> DataFrame:
-    by_dim = {"overall": jobs.average_check_overall, "client": jobs.average_check_client,
-              "month": jobs.average_check_month, "client_month": jobs.average_check_client_month}
-    if dim in by_dim:
-        return by_dim[dim](spark, tables_dir, **kw)
-    return jobs.average_check_fallback(spark, tables_dir, dim=dim, **kw)
-
-
 def parse_params(report: str, params: dict[str, str | None] | None) -> dict:
     """Typed keyword arguments for ``report``; raises on unknown or malformed parameters."""
     if report not in REPORTS:
@@ -107,11 +106,5 @@ def parse_params(report: str, params: dict[str, str | None] | None) -> dict:
 def run_report(spark: SparkSession, tables_dir: str, report: str = "abc_clients",
                params: dict[str, str | None] | None = None) -> DataFrame:
     """Run ``report`` over the store under ``tables_dir`` with text ``params``."""
-    kwargs = parse_params(report, params)
-    if report == "average_check":
-        return _average_check(spark, tables_dir, **kwargs)
-    return REPORTS[report].run(spark, tables_dir, **kwargs)
-
+    return REPORTS[report].run(spark, tables_dir, **parse_params(report, params))
 
-def now() -> dt.datetime:
-    return dt.datetime.now()
