@@ -40,15 +40,19 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     Rules: ``not_null:<column>`` per row; ``duplicate_key`` once per repeated
     non-null key; ``orphan:<parent>`` for a non-null reference the parent table
-    lacks.  The foreign-key checks are anti-joins, planned by Spark as broadcast
-    or shuffled joins as the parent's size requires.
+    lacks.  All NOT NULL rules of a table are checked in one pass (an array of
+    the broken rules per row, exploded), so each table is scanned once for them,
+    once for its keys and once per foreign key it holds or serves.
     """
     parts = []
     for table, schema in schemas.STORE.items():
         df = tables[table]
-        for f in schema.fields:
-            if not f.nullable:
-                parts.append(_violations(df, table, f"not_null:{f.name}", F.col(f.name).isNull()))
+        required = [f.name for f in schema.fields if not f.nullable]
+        broken = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]),
+                          lambda r: r.isNotNull())
+        parts.append(df.select(_row_key(table).alias("row_key"), broken.alias("_broken"))
+                     .where(F.size("_broken") > 0)
+                     .select(F.lit(table).alias("table_name"), F.explode("_broken").alias("rule"), "row_key"))
         keys = schemas.KEYS[table]
         dup = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
                .groupBy(*keys).count().where(F.col("count") > 1))
