@@ -13,11 +13,12 @@ order, because each output row is decided by a rank over the changes:
 
 Every output keeps the stored table's columns, names and types (the branches
 carry the typed change values), so merges chain without re-casting.  Each
-merge is a union of three branches: unchanged stored rows (an anti join
-with the changed keys), updated stored rows (an inner join) and inserted rows
-(the changed keys the table lacks).  When the changes are small Spark's
-adaptive execution broadcasts them, so the large stored table is never
-shuffled; when they are large the joins shuffle on the key.
+merge reads the stored table once in full — a left join with the per-key
+outcome of the changes keeps, updates or drops every stored row — and once
+more for its key column only, to find the changed keys it lacks (the
+inserts).  The outcomes are one row per changed key and are written before
+the merge, so Spark knows their size and broadcasts them when they are small:
+the large stored table is then never shuffled.
 """
 
 from __future__ import annotations
@@ -79,22 +80,27 @@ def merge_orders(orders: DataFrame, records: DataFrame, deletes: bool = True,
     computed once for several merges.
     """
     outcomes = order_outcomes(records, deletes, upserts) if outcomes is None else outcomes
-    keys = outcomes.select("order_id")
-    unchanged = orders.join(keys, "order_id", "left_anti")
-    winners = outcomes.where(F.col("win.confirmed"))
+    win = F.col("win")
     fresh = F.col("last_delete").isNotNull()
-    updated = orders.join(winners, "order_id", "inner").select(
-        "order_id", F.col("win.client_id").alias("client_id"), F.col("win.date").alias("date"),
-        F.col("win.total_sum").alias("total_sum"), F.col("win.price_type").alias("price_type"),
-        F.when(fresh, F.lit("confirmed")).otherwise(F.col("status")).alias("status"),
-        F.when(fresh, F.col("inserted_at")).otherwise(F.col("created_at")).alias("created_at"),
-        F.col("win.received_at").alias("updated_at"))
-    inserted = winners.join(orders.select("order_id"), "order_id", "left_anti").select(
-        "order_id", F.col("win.client_id").alias("client_id"), F.col("win.date").alias("date"),
-        F.col("win.total_sum").alias("total_sum"), F.col("win.price_type").alias("price_type"),
-        F.lit("confirmed").alias("status"), F.col("inserted_at").alias("created_at"),
-        F.col("win.received_at").alias("updated_at"))
-    return unchanged.unionByName(updated).unionByName(inserted)
+    changed = win.isNotNull()
+
+    def pick(name, new):
+        return F.when(changed, new).otherwise(F.col(name)).alias(name)
+
+    # one pass over the stored rows: each is kept, updated or (if deleted) dropped
+    stored = orders.join(outcomes, "order_id", "left").where(~changed | F.col("win.confirmed")).select(
+        "order_id", pick("client_id", F.col("win.client_id")), pick("date", F.col("win.date")),
+        pick("total_sum", F.col("win.total_sum")), pick("price_type", F.col("win.price_type")),
+        pick("status", F.when(fresh, F.lit("confirmed")).otherwise(F.col("status"))),
+        pick("created_at", F.when(fresh, F.col("inserted_at")).otherwise(F.col("created_at"))),
+        pick("updated_at", F.col("win.received_at")))
+    inserted = (outcomes.where(F.col("win.confirmed"))
+                .join(orders.select("order_id"), "order_id", "left_anti")
+                .select("order_id", F.col("win.client_id").alias("client_id"), F.col("win.date").alias("date"),
+                        F.col("win.total_sum").alias("total_sum"), F.col("win.price_type").alias("price_type"),
+                        F.lit("confirmed").alias("status"), F.col("inserted_at").alias("created_at"),
+                        F.col("win.received_at").alias("updated_at")))
+    return stored.unionByName(inserted)
 
 
 _LINE_VALUES = ("sku", "product_name", "qty", "price", "total", "vat", "selfcost")
@@ -114,7 +120,7 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
     if replace_lines:
         return _replace_lines(stored, outcomes, lines)
     last_delete = outcomes.select("order_id", "last_delete")
-    wiped = last_delete.where(F.col("last_delete").isNotNull()).select("order_id")
+    wiped = last_delete.where(F.col("last_delete").isNotNull()).select("order_id", F.lit(True).alias("_wiped"))
     cand = (lines.where(F.col("order_id").isNotNull())
             .join(last_delete, "order_id", "inner")
             .where(F.col("last_delete").isNull() | (post_rank() >= F.col("last_delete"))))
@@ -124,15 +130,19 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
     changed = cand.groupBy("order_id", "line_no").agg(
         F.max(F.struct(rank.alias("r"), *_LINE_VALUES)).alias("win"),
         F.min("received_at").alias("first_at"))
-    kept = stored.join(wiped, "order_id", "left_anti")
-    keys = changed.select("order_id", "line_no")
-    unchanged = kept.join(keys, ["order_id", "line_no"], "left_anti")
-    values = [F.col(f"win.{c}").alias(c) for c in _LINE_VALUES]
-    updated = kept.join(changed, ["order_id", "line_no"], "inner").select(
-        "order_id", "line_no", *values, F.col("created_at"))
-    inserted = changed.join(kept.select("order_id", "line_no"), ["order_id", "line_no"], "left_anti").select(
-        "order_id", "line_no", *values, F.col("first_at").alias("created_at"))
-    return unchanged.unionByName(updated).unionByName(inserted)
+    hit = F.col("win").isNotNull()
+    # one pass over the stored lines: dropped when their order was deleted,
+    # replaced when the feed sends the same line number, kept otherwise
+    kept = (stored.join(wiped, "order_id", "left").where(F.col("_wiped").isNull())
+            .join(changed, ["order_id", "line_no"], "left")
+            .select("order_id", "line_no",
+                    *[F.when(hit, F.col(f"win.{c}")).otherwise(F.col(c)).alias(c) for c in _LINE_VALUES],
+                    "created_at"))
+    stored_keys = stored.select("order_id", "line_no").join(wiped, "order_id", "left_anti")
+    inserted = changed.join(stored_keys, ["order_id", "line_no"], "left_anti").select(
+        "order_id", "line_no", *[F.col(f"win.{c}").alias(c) for c in _LINE_VALUES],
+        F.col("first_at").alias("created_at"))
+    return kept.unionByName(inserted)
 
 
 def _replace_lines(stored: DataFrame, outcomes: DataFrame, lines: DataFrame) -> DataFrame:
