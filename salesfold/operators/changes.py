@@ -163,12 +163,13 @@ class ChangeFeed:
             "post_id", "received_at", "body_status",
             F.posexplode_outer(F.when(F.col("body_status") == raw.BODY_OK, F.col("records")))
             .alias("pos", "rec"))
-        return self._materialize(type_records(exploded), "feed-records")
+        # the whole record is not needed once typed; only its lines are exploded later
+        return self._materialize(type_records(exploded).drop("rec"), "feed-records")
 
     @cached_property
     def records(self) -> DataFrame:
         """All records of well-formed bodies, typed, with ``problem``."""
-        return self._typed.where(F.col("pos").isNotNull()).drop("rec", "items", "body_status")
+        return self._typed.where(F.col("pos").isNotNull()).drop("items", "body_status")
 
     @cached_property
     def lines(self) -> DataFrame:
