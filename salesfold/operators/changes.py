@@ -389,3 +389,27 @@ def duplicate_post_deliveries(posts: DataFrame) -> DataFrame:
     return (per_post.join(first, ["_digest", "_len"])
             .select("post_id", "received_at", "deliveries", F.col("_first.p").alias("first_post_id"))
             .where((F.col("deliveries") > 1) | (F.col("first_post_id") != F.col("post_id"))))
+
+
+# Reference SQL (DuckDB, the feed registered as the view order_posts).
+INGEST_COUNTS_SQL = """
+WITH p AS (SELECT post_id, any_value(body) AS body FROM order_posts GROUP BY post_id),
+a AS (SELECT post_id, body FROM p WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (SELECT a.post_id, u.value AS rec FROM a, json_each(a.body) u),
+t AS (SELECT post_id, count(*) AS n,
+             sum(CASE WHEN json_type(rec, '$.items') = 'ARRAY' THEN json_array_length(rec, '$.items') ELSE 0 END) AS lines
+      FROM e WHERE json_type(rec, '$.confirmed') = 'BOOLEAN' AND CAST(json_extract(rec, '$.confirmed') AS BOOLEAN)
+      GROUP BY post_id)
+SELECT a.post_id, CAST(coalesce(t.lines, 0) AS BIGINT) AS sales_items_processed,
+       CAST(json_array_length(a.body) AS BIGINT) AS items_processed,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS total_sales_with_items
+FROM a LEFT JOIN t ON a.post_id = t.post_id
+"""
+DUPLICATE_POST_DELIVERIES_SQL = """
+WITH p AS (SELECT post_id, min(received_at) AS received_at, count(*) AS deliveries, any_value(body) AS body
+           FROM order_posts GROUP BY post_id),
+f AS (SELECT body, arg_min(post_id, (received_at, post_id)) AS first_post_id FROM p GROUP BY body)
+SELECT p.post_id, p.received_at, p.deliveries, f.first_post_id
+FROM p JOIN f ON p.body = f.body
+WHERE p.deliveries > 1 OR f.first_post_id <> p.post_id
+"""

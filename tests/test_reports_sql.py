@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from salesfold import jobs
-from salesfold.operators import lifecycle, order_value, pareto, quality, summaries, views
+from salesfold.operators import changes, lifecycle, order_value, pareto, quality, summaries, views
 
 CASES = {
     "order_view": (jobs.order_view, views.ORDER_VIEW_SQL),
@@ -37,6 +37,8 @@ CASES = {
     "namesake_clients": (jobs.namesake_clients, quality.NAMESAKE_CLIENTS_SQL),
     "product_name_variants": (jobs.product_name_variants, quality.PRODUCT_NAME_VARIANTS_SQL),
     "order_total_mismatch": (jobs.order_total_mismatch, quality.ORDER_TOTAL_MISMATCH_SQL),
+    "ingest_counts": (jobs.ingest_counts, changes.INGEST_COUNTS_SQL),
+    "duplicate_post_deliveries": (jobs.duplicate_post_deliveries, changes.DUPLICATE_POST_DELIVERIES_SQL),
 }
 
 
@@ -57,7 +59,7 @@ def db(request, data_root):
     d = f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["client_registry", "product_catalog", "order_headers", "order_lines"]:
+    for t in ["client_registry", "product_catalog", "order_headers", "order_lines", "order_posts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
     return d, con
 
