@@ -33,19 +33,21 @@ def main(argv: list[str] | None = None) -> int:
     rp.add_argument("--tables", required=True)
     rp.add_argument("--out")
     rp.add_argument("--format", default="csv")
-    rp.add_argument("params", nargs="*", help="key=value")
     pp = sub.add_parser("replay")
     pp.add_argument("--tables", required=True)
     pp.add_argument("--out", required=True)
     cp = sub.add_parser("check")
     cp.add_argument("--tables", required=True)
-    args = ap.parse_args(argv)
+    args, extra = ap.parse_known_args(argv)
+    bad = [x for x in extra if "=" not in x or args.command != "report"]
+    if bad:
+        ap.error(f"unrecognized arguments: {' '.join(bad)}")
 
     spark = session()
     if args.command == "report":
         from salesfold.plans.catalog import run_report
         from salesfold.sources.export import export_report
-        params = dict(p.split("=", 1) for p in args.params)
+        params = dict(p.split("=", 1) for p in extra)
         df = run_report(spark, args.tables, args.name, params)
         if args.out:
             print(export_report(df, args.out, args.name, fmt=args.format))
