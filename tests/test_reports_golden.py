@@ -128,3 +128,14 @@ def test_average_rounds_half_to_even(spark):
 def test_half_a_range_is_an_error():
     with pytest.raises(ValueError):
         report_period(golden.AS_OF, None, "2024-01-01", None)
+
+
+def test_sample_is_distinct_despite_repeated_rows(spark):
+    st = golden.store(spark)
+    # 128 extra copies of one made-up order
+    many = st.orders.where("order_id = 'o1'").withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(128)))).drop("_c")
+    dup = Store(st.clients, st.products, st.orders.unionByName(many), st.lines)
+    ids = summaries.sampled_order_ids(dup, ALL_HISTORY, n=4, seed=3)
+    assert len(ids) == len(set(ids)) == 4
+    assert summaries.sampled_order_ids(dup, ALL_HISTORY, n=50) and len(
+        summaries.sampled_order_ids(dup, ALL_HISTORY, n=50)) == 6
