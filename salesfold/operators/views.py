@@ -31,12 +31,16 @@ def item_label(product_name: str = "product_name", sku: str = "sku") -> F.Column
 
 
 def line_view(store: Store, period: DayRange = ALL_HISTORY) -> DataFrame:
-    """One row per order line: ``client, date, order_id, item, line_total``."""
+    """One row per order line: ``client, date, order_id, item, line_total``.
+
+    Orders meet their clients first (an orders-sized join), so the lines, the
+    largest table, are shuffled at most once, by order id.
+    """
     orders = store.orders.where(period.test("date")).select("order_id", "client_id", "date")
     clients = store.clients.select("client_id", F.col("client_name").alias("client"))
+    order_client = orders.join(clients, "client_id", "inner").select("order_id", "date", "client")
     lines = store.lines.select("order_id", "sku", "product_name", "total")
-    return (lines.join(orders, "order_id", "inner")
-            .join(clients, "client_id", "inner")
+    return (lines.join(order_client, "order_id", "inner")
             .select("client", "date", "order_id", item_label().alias("item"),
                     F.col("total").alias("line_total")))
 
