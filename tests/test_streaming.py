@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesfold import jobs
@@ -11,11 +10,13 @@ from salesfold.sources.store import read_posts
 from salesfold.streaming import archive, ingest
 
 
-def land(spark, tables_dir, landing, chunk_ids, chunks=2):
-    posts = read_posts(spark, tables_dir)
-    chunked = posts.withColumn("_c", F.ntile(chunks).over(Window.orderBy("received_at", "post_id")))
+def land(spark, tables_dir, landing, chunk_ids):
+    """Land the first (1) or second (2) half of the posts by arrival time as a file."""
+    posts = read_posts(spark, tables_dir).withColumn("_t", F.col("received_at").cast("double"))
+    (mid,) = posts.approxQuantile("_t", [0.5], 0.001)
+    chunked = posts.withColumn("_c", F.when(F.col("_t") > F.lit(mid), 2).otherwise(1))
     for c in chunk_ids:
-        chunked.where(F.col("_c") == c).drop("_c").coalesce(1).write.mode("append").parquet(landing)
+        chunked.where(F.col("_c") == c).drop("_c", "_t").coalesce(1).write.mode("append").parquet(landing)
 
 
 @pytest.fixture(scope="module")
