@@ -7,6 +7,9 @@ Commands:
 * ``replay --tables DIR --out DIR`` applies the change feed ``order_posts`` to
   the store and writes the four resulting tables.
 * ``check --tables DIR`` lists constraint violations of the store.
+* ``stream --landing DIR --tables DIR --state DIR --checkpoint DIR [--once]``
+  applies change posts landing as Parquet files to the store, continuously or
+  (``--once``) until the files present have been applied.
 """
 
 from __future__ import annotations
@@ -38,6 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     pp.add_argument("--out", required=True)
     cp = sub.add_parser("check")
     cp.add_argument("--tables", required=True)
+    sp = sub.add_parser("stream")
+    for opt in ("--landing", "--tables", "--state", "--checkpoint"):
+        sp.add_argument(opt, required=True)
+    sp.add_argument("--files-per-batch", type=int, default=1)
+    sp.add_argument("--once", action="store_true")
     args, extra = ap.parse_known_args(argv)
     bad = [x for x in extra if "=" not in x or args.command != "report"]
     if bad:
@@ -60,6 +68,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "check":
         from salesfold import jobs
         jobs.check_constraints(spark, args.tables).show(100, truncate=False)
+    elif args.command == "stream":
+        from salesfold.streaming import ingest
+        posts = ingest.read_post_stream(spark, args.landing, args.files_per_batch)
+        q = ingest.start_order_ingest(posts, args.tables, args.state, args.checkpoint,
+                                      available_now=args.once, processing_time=None if args.once else "1 minute")
+        q.awaitTermination()
+        print(ingest.state.latest_before(spark, args.state))
     return 0
 
 

@@ -22,13 +22,14 @@ BODY_EMPTY = "body is an empty JSON array"
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``: repeated deliveries of a post are exact copies.
 
-    The posts are hash-partitioned by ``post_id`` into ``spark.sql.shuffle.partitions``
-    parts first.  Parsing JSON costs far more CPU than the bytes suggest, so the
-    partition count is fixed here rather than left to adaptive coalescing (which
-    sizes partitions by bytes and would parse everything in a task or two); the
-    de-duplication reuses that partitioning, so there is one shuffle.
+    The posts are hash-partitioned by ``post_id`` into one part per core of the
+    cluster (``defaultParallelism``) first.  Parsing JSON costs far more CPU
+    than the bytes suggest, so the partition count is fixed here rather than
+    left to adaptive coalescing (which sizes partitions by bytes and would parse
+    everything in a task or two); the de-duplication reuses that partitioning,
+    so there is one shuffle.
     """
-    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = posts.sparkSession.sparkContext.defaultParallelism
     return posts.repartition(parts, "post_id").dropDuplicates(["post_id"])
 
 
