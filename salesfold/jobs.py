@@ -22,7 +22,7 @@ from salesfold.plans import replay
 from salesfold.sources import ddl
 from salesfold.sources import posts as raw_posts
 from salesfold.sources.export import export_report as export
-from salesfold.sources.store import Store, conform, read_posts, read_store, scratch_dir
+from salesfold.sources.store import CLUSTER_BY, Store, conform, read_posts, read_store, read_table, scratch_dir
 from salesfold.streaming import archive
 
 
@@ -332,24 +332,31 @@ def replay_store(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return replay.read_committed(spark, out_dir)
 
 
+def _replay_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Apply the whole feed and write only table ``name``; returns it as read back."""
+    store, feed = _feed(spark, tables_dir)
+    table = replay.replay_feed(store, feed).as_dict()[name]
+    return _write_one(table, spark, name, out_dir or scratch_dir(spark, "replay"))
+
+
 def replay_order_headers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order headers after the whole change feed."""
-    return replay_store(spark, tables_dir, out_dir).orders
+    return _replay_one(spark, tables_dir, "order_headers", out_dir)
 
 
 def replay_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order lines after the whole change feed."""
-    return replay_store(spark, tables_dir, out_dir).lines
+    return _replay_one(spark, tables_dir, "order_lines", out_dir)
 
 
 def replay_client_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Client registry after the whole change feed."""
-    return replay_store(spark, tables_dir, out_dir).clients
+    return _replay_one(spark, tables_dir, "client_registry", out_dir)
 
 
 def replay_product_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Product catalogue after the whole change feed."""
-    return replay_store(spark, tables_dir, out_dir).products
+    return _replay_one(spark, tables_dir, "product_catalog", out_dir)
 
 
 def stale_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -373,9 +380,11 @@ def _one_post(spark, tables_dir, post_id):
 
 def _write_one(df: DataFrame, spark: SparkSession, name: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or scratch_dir(spark, name)
-    path = os.path.join(out_dir, f"{name}.parquet")
-    conform(df, schemas.STORE[name]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out = conform(df, schemas.STORE[name])
+    if name in CLUSTER_BY:
+        out = out.sortWithinPartitions(*CLUSTER_BY[name])
+    out.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return read_table(spark, out_dir, name)
 
 
 def register_clients(spark: SparkSession, tables_dir: str, post_id: int | None = None,

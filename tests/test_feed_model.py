@@ -76,3 +76,13 @@ def test_single_post_apply_equals_model(spark, case):
         k: {kk: _norm(vv) for kk, vv in v.items()} for k, v in m.orders.items()}
     assert _table(one.lines, lambda r: (r.order_id, r.line_no)) == {
         k: {kk: _norm(vv) for kk, vv in v.items()} for k, v in m.lines.items()}
+
+
+def test_single_table_replays_match(spark, case, tmp_path):
+    d, model, _ = case
+    got = jobs.replay_order_lines(spark, d, str(tmp_path / "lines"))
+    assert _table(got, lambda r: (r.order_id, r.line_no)) == {
+        k: {kk: _norm(vv) for kk, vv in v.items()} for k, v in model.lines.items()}
+    got = jobs.replay_product_catalog(spark, d, str(tmp_path / "products"))
+    assert _table(got, lambda r: r.sku) == {
+        k: {kk: _norm(vv) for kk, vv in v.items()} for k, v in model.products.items()}
