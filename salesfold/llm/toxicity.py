@@ -109,7 +109,9 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, least: float, most
             for text, label in zip(batch["text"], batch["toxic"]):
                 held[label].update(term_counts(text).keys())
         terms = list(held[0].keys() | held[1].keys())
-        yield pd.DataFrame({"term": terms, "bad": [held[1][t] for t in terms], "good": [held[0][t] for t in terms]})
+        for at in range(0, len(terms), 50_000):
+            part = terms[at:at + 50_000]
+            yield pd.DataFrame({"term": part, "bad": [held[1][t] for t in part], "good": [held[0][t] for t in part]})
 
     odds = f"bad * ({clean} - good) - good * ({toxic} - bad)"
     n = toxic + clean
