@@ -14,39 +14,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesfold.llm.tables import SPACE
+from salesfold.sources.store import materialize
 
 SAMPLES = 32
-BUCKET_CHARS = 4_000_000
+BUCKET_CHARS = 3_000_000
 STEPS = 1 << 21
 
 
-def _uniform(bits: str, nth: int) -> Column:
+def _uniform(bits: Column, nth: int) -> Column:
     """The ``nth`` 21 bits of a hash as a number between 0 and 1."""
     return (F.shiftrightunsigned(bits, 21 * nth).bitwiseAND(STEPS - 1) + F.lit(0.5)) / F.lit(float(STEPS))
 
 
-def sample_terms(terms: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``samples``, the draws of each text, from ``terms`` (keys, term, weight).
+def draw(term: Column, weight: Column, position: int) -> Column:
+    """A term's entry in the race for ``position``: the least entry of a text names the winner.
+
+    ``term`` is a 64-bit hash.  The race's value leads the entry's bits; its last 32
+    tell the term and t, by which draws are compared.
 
-    ``term`` is a 64-bit hash.  A draw is the term's and t's hash in 32 bits.
+    r splits into the exponentials r (1 - b) = -ln u and r b = -ln v with u, v uniform, which
+    makes the value c u (u v)^t.  A weight of 1 has t = 0 and so needs one logarithm only.
     """
-    every = range(SAMPLES)
-    rows = terms.select(*keys, "term", F.ln("weight").alias("lw"),
-                        *[F.xxhash64("term", F.lit(k)).alias(f"h{k}") for k in every])
-    rows = rows.select(*keys, "term", "lw", *[f"h{k}" for k in every],
-                       *[F.xxhash64(f"h{k}").alias(f"g{k}") for k in every])
-    rows = rows.select(*keys, "term", "lw", *[c for k in every for c in (
-        (-F.ln(_uniform(f"h{k}", 0) * _uniform(f"h{k}", 1))).alias(f"r{k}"),
-        F.ln(-F.ln(_uniform(f"h{k}", 2) * _uniform(f"g{k}", 0))).alias(f"c{k}"),
-        _uniform(f"g{k}", 1).alias(f"b{k}"))])
-    rows = rows.select(*keys, "term", *[c for k in every for c in (
-        f"r{k}", f"c{k}", f"b{k}", F.floor(F.col("lw") / F.col(f"r{k}") + F.col(f"b{k}")).alias(f"t{k}"))])
-    # The race's value leads the 64 bits and the draw ends them, so the least number names the winner.
-    rows = rows.select(*keys, *[F.shiftleft(
-        ((F.col(f"c{k}") - F.col(f"r{k}") * (F.col(f"t{k}") - F.col(f"b{k}") + 1) + 256) * (1 << 21)).cast("bigint"), 32)
-        .bitwiseOR(F.xxhash64("term", f"t{k}").bitwiseAND(0xFFFFFFFF)).alias(f"s{k}") for k in every])
-    drawn = rows.groupBy(*keys).agg(*[F.min(f"s{k}").alias(f"s{k}") for k in every])
-    return drawn.select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) for k in every]).alias("samples"))
+    bits = F.xxhash64(term.bitwiseXOR(position))
+    u, v = _uniform(bits, 0), _uniform(F.xxhash64(bits), 0)
+    value = -F.ln(_uniform(bits, 1) * _uniform(bits, 2)) * u
+    t = F.floor((F.ln(weight) - F.ln(v)) / -F.ln(u * v))
+    return F.when(weight == 1, _entry(value, term)).otherwise(
+        _entry(value * F.pow(u * v, t), term.bitwiseXOR(F.shiftleft(t, 20))))
+
+
+def _entry(value: Column, drawn: Column) -> Column:
+    return F.shiftleft((value * (1 << 25)).cast("bigint"), 32).bitwiseOR(drawn.bitwiseAND(0xFFFFFFFF))
+
+
+def sample_terms(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``samples``, the draws of each text, from ``terms`` (keys, term, weight)."""
+    drawn = terms.groupBy(*keys).agg(*[F.min(draw(F.col("term"), F.col("weight"), k)).alias(f"s{k}")
+                                       for k in range(SAMPLES)])
+    return drawn.select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) for k in range(SAMPLES)])
+                        .alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -76,11 +82,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     heads = sorted(tuple(r) for r in rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "tie")).alias("h"))
                    .select("bucket", "h.doc_id", "h.tie").collect())
     guests = [(before[0], head[1], head[2]) for before, head in zip(heads[-1:] + heads[:-1], heads)]
-    hosts = F.broadcast(docs.sparkSession.createDataFrame(guests, "host int, id bigint, of bigint"))
+    # As a written table: Spark then sees that both uses of these rows share one shuffle of the texts.
+    hosts = F.broadcast(materialize(docs.sparkSession.createDataFrame(guests, "host int, id bigint, of bigint"), "guests"))
     visiting = (rows.join(hosts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("of")))
                 .select(F.col("host").alias("bucket"), "doc_id", "text", "tie", F.lit(True).alias("guest")))
     order = Window.partitionBy("bucket").orderBy("guest", "doc_id", "tie")
     return (rows.select("bucket", "doc_id", "text", "tie", F.lit(False).alias("guest")).unionByName(visiting)
+            .repartition(buckets, "bucket")
             .select("bucket", F.row_number().over(order).alias("nth"), "guest", "doc_id", "text",
                     F.lead("text").over(order).alias("next_text")))
 
