@@ -8,7 +8,7 @@ by its length and its number among the documents of that length.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
@@ -16,39 +16,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from salesfold.sources.store import materialize
 
-#: How the tokenizer's byte-level vocabulary splits a text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHE = 300_000
-END = b"\0\0\0\0"
+#: How the byte-level vocabulary splits a text before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenIds:
-    """A text's token ids as little-endian unsigned 32-bit bytes; frequent pieces are remembered."""
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary of a ``tokenizers`` file, for the faster encoder.
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        pieces = PIECES.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) > CACHE:
-                self.known.clear()
-                new = list(set(pieces))
-            ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new, ids))
-        return b"".join(map(self.known.__getitem__, pieces))
+    Such files write a byte as the character of that number if it is printable, else as
+    the next one from 256 on.  Ids rise in the order of merging, and special tokens'
+    strings in a text are ordinary text.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items()
+             if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
@@ -58,17 +53,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, task, seen = TokenIds(tokenizer), TaskContext.get().partitionId(), Counter()
+        encode, task, seen = load_encoding(tokenizer).encode_ordinary, TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + END
-                n = len(ids) // 4
+                ids = np.array([*encode(text or ""), 0], dtype="<u4")
+                n = len(ids)
                 starts = range((n % capacity or capacity) - capacity, n, capacity)
                 for piece, at in enumerate(starts):
                     start, end = max(at, 0), at + capacity
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end]),
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end]),
                                  task, seen[end - start]))
                     seen[end - start] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
