@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesfold.llm.tables import SPACE
-from salesfold.sources.store import materialize
 
 SAMPLES = 32
-BUCKET_CHARS = 3_000_000
+BUCKET_CHARS = 1_500_000
 STEPS = 1 << 21
 
 
@@ -82,8 +81,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     heads = sorted(tuple(r) for r in rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "tie")).alias("h"))
                    .select("bucket", "h.doc_id", "h.tie").collect())
     guests = [(before[0], head[1], head[2]) for before, head in zip(heads[-1:] + heads[:-1], heads)]
-    # As a written table: Spark then sees that both uses of these rows share one shuffle of the texts.
-    hosts = F.broadcast(materialize(docs.sparkSession.createDataFrame(guests, "host int, id bigint, of bigint"), "guests"))
+    hosts = F.broadcast(docs.sparkSession.createDataFrame(guests, "host int, id bigint, of bigint"))
     visiting = (rows.join(hosts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("of")))
                 .select(F.col("host").alias("bucket"), "doc_id", "text", "tie", F.lit(True).alias("guest")))
     order = Window.partitionBy("bucket").orderBy("guest", "doc_id", "tie")
@@ -106,21 +104,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    rows = rows.withColumn("edited", edited)
-    versions = rows.select("bucket", "nth", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    terms = (versions.select("bucket", "nth", "version", F.explode(F.split("text", SPACE)).alias("word"))
-             .where("word <> ''").groupBy("bucket", "nth", "version", F.xxhash64("word").alias("term"))
-             .agg(F.count("*").alias("weight")))
-    drawn = sample_terms(terms, ["bucket", "nth", "version"])
-    drawn = drawn.groupBy("bucket", "nth").agg(*[F.max(F.when(F.col("version") == v, F.col("samples"))).alias(name)
-                                                 for v, name in enumerate(("own", "changed"))])
-    none = F.array_repeat(F.lit(0).cast("bigint"), SAMPLES)
-    order = Window.partitionBy("bucket").orderBy("nth")
-    out = (rows.select("bucket", "nth", "guest", "doc_id", F.length("text").cast("bigint").alias("n_chars"),
-                       F.sha2("edited", 256).alias("edited_sha256"))
-           .join(drawn, ["bucket", "nth"], "left")
-           .withColumns({"own": F.coalesce("own", none), "changed": F.coalesce("changed", none)})
-           .withColumn("following", F.lead("own").over(order)).where(~F.col("guest")))
+    # What describes the document goes along as part of its key, so that its text is shuffled once.
+    about = ["bucket", "nth", "guest", "doc_id", "n_chars", "edited_hash"]
+    rows = rows.withColumn("edited", edited).withColumns(
+        {"n_chars": F.length("text").cast("bigint"), "edited_hash": F.unhex(F.sha2("edited", 256))})
+    versions = rows.select(*about, F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    # A text without a word has the empty one.
+    words = F.split(F.btrim("text", F.lit(" \t\n\v\f\r")), SPACE)
+    terms = (versions.select(*about, "version", F.explode(words).alias("word"))
+             .groupBy(*about, "version", F.xxhash64("word").alias("term")).agg(F.count("*").alias("weight")))
+    drawn = sample_terms(terms, [*about, "version"])
+    order = Window.partitionBy("bucket").orderBy("nth", "version")
+    out = (drawn.withColumns({"changed": F.lead("samples").over(order), "following": F.lead("samples", 2).over(order)})
+           .where((F.col("version") == 0) & ~F.col("guest"))
+           .withColumnsRenamed({"samples": "own"}).withColumn("edited_sha256", F.lower(F.hex("edited_hash"))))
     return out.select("doc_id", "n_chars", "edited_sha256", _as_text(F.col("own")).alias("fingerprint"),
                       _as_text(F.col("changed")).alias("edited_fingerprint"),
                       likeness(F.col("own"), F.col("changed")).alias("near_edited"),
