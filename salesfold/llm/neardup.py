@@ -1,11 +1,11 @@
 """Near-duplicate groups: MinHash banding, exact confirmation, connected components.
 
 Documents with the same shingles form a class, and only one of each class goes
-on.  Classes that share a band are candidates.  In a first pass each is compared
-with one class of its band, which joins most groups however large they are; a second pass
-compares, within a band, only classes still in different components.  Every
-link is confirmed on full shingle sets, so the components are those of all
-links among candidates.
+on.  Classes that share a band are candidates.  In a few turns each is compared
+with one pivot of its bands, which joins most groups however large they are; a
+last turn compares, within a band, all classes that are still in different
+components.  Every link is confirmed on full shingle sets, so the components are
+those of all links among candidates.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from salesfold.sources.store import materialize
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 WORDS_KNOWN = 500_000
+PIVOT_TURNS, PIVOTS = 4, 4
 
 _RANDOM = np.random.Generator(np.random.PCG64(2024))
 FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,6 +148,42 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct())
 
 
+def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``band, id, component`` of bands whose classes lie in more than one component."""
+    members = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    return members.join(split, "band")
+
+
+def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Each class with a few of other components: the pivots of most of its bands.
+
+    A band's pivot is its first class in an order that changes with ``turn``.
+    """
+    order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
+    pivots = members.groupBy("band").agg(F.min(order).alias("p")).select(
+        "band", F.col("p.id").alias("pivot"), F.col("p.component").alias("other"))
+    shared = (members.join(pivots, "band").where("component <> other").groupBy("id", "pivot")
+              .agg(F.count("*").alias("n")))
+    most = F.slice(F.sort_array(F.collect_list(F.struct("n", "pivot")), asc=False), 1, PIVOTS)
+    return (shared.groupBy("id").agg(most.alias("p"))
+            .select("id", F.explode("p").alias("p"))
+            .select(F.greatest("id", "p.pivot").alias("a"), F.least("id", "p.pivot").alias("b")).distinct())
+
+
+def _near_pairs(pairs: DataFrame | None, members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs``, or of all pairs across components within a band, that may be links."""
+    may_link = _may_link("x", "y", similarity)
+    if pairs is not None:
+        return (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id"))
+                .join(nodes.alias("y"), (F.col("b") == F.col("y.id")) & may_link).select("a", "b"))
+    known = members.join(nodes, "id")
+    return (known.alias("x").join(known.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
+                                  & (F.col("x.component") != F.col("y.component")) & may_link)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs`` (doc_id, text).
 
@@ -163,33 +200,22 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                           .select("same", F.col("c.doc_id").alias("id"), F.col("c.n_shingles").alias("n"), "c.bands",
                                   "c.bits"), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
-    bands = materialize(members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-                        .where("size > 1"), "bands")
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = materialize(members.join(crowded, "band"), "band-members")
     nodes = classes.select("id", "n", "bits")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Confirmed pairs among those that sizes and signatures let through."""
-        near = (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id"))
-                .join(nodes.alias("y"), F.col("b") == F.col("y.id"))
-                .where(_may_link("x", "y", percent / 100)).select("a", "b"))
-        return confirm(materialize(near, "candidates"), docs, words, percent)
-
-    first = members.join(bands, "band").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    links = materialize(linked(first.distinct()), "links")
-    groups = connected_components(links)
-
-    # Bands of three and more whose classes the first pass left in different components.
-    open_members = (members.join(bands.where("size > 2"), "band").join(groups, "id", "left")
-                    .select("band", "id", F.coalesce("component", "id").alias("component")))
-    split = (open_members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band"))
-    rest = materialize(open_members.join(split, "band").join(nodes, "id"), "open-bands")
-    if not rest.isEmpty():
-        x, y = rest.alias("x"), rest.alias("y")
-        pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
-                       & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent / 100))
-        more = materialize(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "candidates")
-        groups = connected_components(links.unionByName(confirm(more, docs, words, percent)))
+    groups, links = nodes.where("false").select("id", F.col("id").alias("component")), None
+    turn = 0
+    while turn <= PIVOT_TURNS:
+        members = materialize(_still_open(members.select("band", "id"), groups), "open-bands")
+        pairs = _pivot_pairs(members, turn) if turn < PIVOT_TURNS else None
+        near = materialize(_near_pairs(pairs, members, nodes, percent / 100), "candidates")
+        found = materialize(confirm(near, docs, words, percent), "links")
+        if found.isEmpty():  # pivots join no more: on to the last turn
+            turn = max(turn + 1, PIVOT_TURNS)
+            continue
+        links = found if links is None else links.unionByName(found)
+        groups = materialize(connected_components(links), "components")
+        turn += 1
 
     of_class = classes.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
