@@ -1,74 +1,37 @@
 """Running totals in a global rank order without a single-task window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
-That is fine for a few hundred thousand aggregated rows; beyond that the rows
-are cut into rank ranges at literal boundaries taken from a small sorted sample,
-each range is summed on its own, and the few range totals become offsets that
-are broadcast back (their count is the number of ranges, so the broadcast is
-bounded).  Decimal sums are exact, so both paths give identical results for any
-boundaries; the boundaries only decide how evenly the work is spread.
+Here Spark ranges the rows by rank instead and writes them with the number of
+their range; each range is summed on its own, and the totals of the ranges before
+it are added.  There is one total per range, so their window is small and so is
+the table joined back.  Decimal sums are exact: results do not depend on the ranges.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Aggregated rows up to which one task computes the running sums directly.
-SINGLE_TASK_ROWS = 500_000
-
-
-def _after(value_col: str, key_col: str, bound) -> F.Column:
-    """True when a row ranks after ``bound`` in (value desc, key asc) order."""
-    v, k = F.col(value_col), F.col(key_col)
-    bv, bk = F.lit(bound[0]), F.lit(bound[1])
-    return (v < bv) | ((v == bv) & (k > bk))
+from salesfold.sources.store import materialize
 
 
 def ranked_running_sums(df: DataFrame, value_col: str, key_col: str, sums: dict[str, str],
-                        single_task_rows: int = SINGLE_TASK_ROWS,
-                        ranges: int | None = None, seed: int = 17, rows: int | None = None) -> DataFrame:
+                        ranges: int | None = None) -> DataFrame:
     """Add running sums ``out <- sum(src)`` over the rank (``value_col`` desc, ``key_col`` asc).
 
     ``key_col`` must be unique so the rank is total.  ``sums`` maps output column
-    to source column.  The row count (``rows``, counted here when not given)
-    decides the strategy (see module doc); callers that know it pass it and
-    keep ``df`` cached themselves.
+    to source column.  ``ranges`` defaults to the session's shuffle partitions.
     """
     order = [F.col(value_col).desc(), F.col(key_col).asc()]
-    spark = df.sparkSession
-    if rows is None:
-        # the input is an aggregate; keep it so counting and ranking read it once
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = df.count()
-    n = rows
-    if n <= single_task_rows:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select("*", *[F.sum(src).over(w).alias(out) for out, src in sums.items()])
-
-    ranges = ranges or max(2, spark.sparkContext.defaultParallelism)
-    want = ranges * 32
-    fraction = min(1.0, 3.0 * want / n)
-    sample = (df.sample(False, fraction, seed).select(value_col, key_col)
-              .orderBy(*order).collect())
-    step = max(1, len(sample) // ranges)
-    bounds = [(r[0], r[1]) for r in sample[step - 1::step]][: ranges - 1]
-    bucket = reduce(lambda acc, b: acc + F.when(_after(value_col, key_col, b), 1).otherwise(0),
-                    bounds, F.lit(0))
-    tagged = df.withColumn("_range", bucket)
-    totals = tagged.groupBy("_range").agg(*[F.sum(src).alias(out) for out, src in sums.items()])
+    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranked")
+    totals = ranged.groupBy("_range").agg(*[F.sum(src).alias(out) for out, src in sums.items()])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[
         F.coalesce(F.sum(out).over(before), F.lit(0)).alias(f"_off_{out}") for out in sums])
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = tagged.select("*", *[F.sum(src).over(inside).alias(f"_in_{out}") for out, src in sums.items()])
-    # offsets has one row per range, at most `ranges` rows
-    joined = local.join(F.broadcast(offsets), "_range")
-    out_types = {out: df.select(F.sum(src)).schema[0].dataType for out, src in sums.items()}
-    return joined.select(
+    types = {out: ranged.select(F.sum(src)).schema[0].dataType for out, src in sums.items()}
+    return ranged.join(F.broadcast(offsets), "_range").select(
         *df.columns,
-        *[(F.col(f"_in_{out}") + F.col(f"_off_{out}")).cast(out_types[out]).alias(out) for out in sums])
+        *[(F.sum(src).over(inside) + F.col(f"_off_{out}")).cast(types[out]).alias(out) for out, src in sums.items()])

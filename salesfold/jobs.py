@@ -9,6 +9,7 @@ so a report over a restored or delayed store still covers its most recent data.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from salesfold.operators.changes import ChangeFeed
 from salesfold.plans import replay
 from salesfold.sources import ddl
 from salesfold.sources import posts as raw_posts
-from salesfold.sources.export import export_report as export
+from salesfold.sources.export import export_report as export, labelled
 from salesfold.sources.store import CLUSTER_BY, Store, conform, read_posts, read_store, read_table, scratch_dir
 from salesfold.streaming import archive
 
@@ -213,16 +214,21 @@ def daily_sales(spark: SparkSession, tables_dir: str, date_from=None, date_to=No
     return summaries.daily_sales(store.orders, inclusive_range(date_from, date_to))
 
 
-def sample_orders(spark: SparkSession, tables_dir: str, start_date=None, n: int = 10, seed=0,
+def sample_orders(spark: SparkSession, tables_dir: str, start_date=None, n: int = 10, seed=None,
                   as_of=None) -> DataFrame:
-    """A random sample of orders dated on or after ``start_date`` (default: the latest year)."""
+    """A random sample of orders dated on or after ``start_date`` (default: the latest year).
+
+    Without a ``seed`` every call draws anew.
+    """
+    seed = random.getrandbits(64) if seed is None else seed
     store, as_of = _store_and_as_of(spark, tables_dir, as_of)
     return summaries.sample_orders(store, since(start_date if start_date is not None else 365, as_of), n, seed)
 
 
 def sample_orders_with_lines(spark: SparkSession, tables_dir: str, start_date=None, n: int = 10,
-                             seed=0, as_of=None) -> DataFrame:
-    """A random sample of orders with all their lines."""
+                             seed=None, as_of=None) -> DataFrame:
+    """A random sample of orders with all their lines; without a ``seed`` every call draws anew."""
+    seed = random.getrandbits(64) if seed is None else seed
     store, as_of = _store_and_as_of(spark, tables_dir, as_of)
     return summaries.sample_orders_with_lines(
         store, since(start_date if start_date is not None else 365, as_of), n, seed)
@@ -480,7 +486,8 @@ def export_report(spark: SparkSession, tables_dir: str, report: str = "abc_clien
     """Run a report and write it as a labelled dataset; returns the dataset as read back."""
     from salesfold.plans.catalog import run_report as run
     out_dir = out_dir or scratch_dir(spark, "export")
-    path = export(run(spark, tables_dir, report, params), out_dir, report, fmt=fmt)
+    result = run(spark, tables_dir, report, params)
+    path = export(result, out_dir, report, fmt=fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+        return spark.read.options(header=True).schema(labelled(result).schema).csv(path)
     return spark.read.parquet(path)

@@ -52,12 +52,18 @@ def _has(v: Column, key: str) -> Column:
     return _node(v, key).isNotNull()
 
 
+def _is_kind(v: Column, key: str, kinds: str) -> Column:
+    return F.schema_of_variant(_node(v, key)).rlike(f"^({kinds})")
+
+
 def _text(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "string")
+    """A scalar as text; NULL for an object or an array."""
+    return F.when(~_is_kind(v, key, "OBJECT|ARRAY"), F.try_variant_get(v, f"$.{key}", "string"))
 
 
 def _number(v: Column, key: str, dtype: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", dtype)
+    """A JSON number, or text that holds one; NULL for any other kind."""
+    return F.when(~_is_kind(v, key, "OBJECT|ARRAY|BOOLEAN"), F.try_variant_get(v, f"$.{key}", dtype))
 
 
 def _day(v: Column, key: str) -> Column:
@@ -142,10 +148,9 @@ class ChangeFeed:
     the raw bodies.
     """
 
-    def __init__(self, posts: DataFrame, catalog: DataFrame, max_rounds: int = 64):
+    def __init__(self, posts: DataFrame, catalog: DataFrame):
         self.posts = raw.distinct_posts(posts)
         self.catalog_skus = catalog.select("sku").where(F.col("sku").isNotNull())
-        self.max_rounds = max_rounds
 
     @staticmethod
     def _materialize(df: DataFrame, label: str) -> DataFrame:
@@ -245,7 +250,7 @@ class ChangeFeed:
         pending = clean.join(need_posts, "post_id", "left_semi")
         accepted = self._materialize(free, "feed-accepted")
         size = accepted.count()
-        for _ in range(self.max_rounds):
+        while True:
             known = self._known_before(accepted, carried)
             blocked = (needs.join(pending.select("post_id"), "post_id", "left_semi")
                        .join(known, "sku", "left")
@@ -257,7 +262,6 @@ class ChangeFeed:
             if new_size == size:
                 return grown
             accepted, size = grown, new_size
-        raise RuntimeError(f"SKU registrations did not settle in {self.max_rounds} rounds")
 
     @cached_property
     def accepted_records(self) -> DataFrame:

@@ -13,7 +13,6 @@ rest C.  Two ways to form the running share are offered:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +20,9 @@ from salesfold.functions import sqltext
 from salesfold.functions.classes import abc_category
 from salesfold.functions.periods import DayRange
 from salesfold.functions.rounding import half_even_ratio, percent_half_even
-from salesfold.functions.running import SINGLE_TASK_ROWS, ranked_running_sums
+from salesfold.functions.running import ranked_running_sums
 from salesfold.operators.views import line_view, order_view
-from salesfold.sources.store import Store
+from salesfold.sources.store import Store, materialize
 
 SHARE = "decimal(10,2)"
 
@@ -56,8 +55,7 @@ def revenue_by_item_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("order_id", rsd).alias("orders_count"))
 
 
-def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded") -> DataFrame:
     """Add ``revenue_share, cumulative_share, abc_category`` to per-key revenue.
 
     ``revenue`` has ``key`` (unique) and ``total_revenue``.  The grand total is one
@@ -65,32 +63,30 @@ def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded",
     """
     if cumulative not in ("rounded", "exact"):
         raise ValueError(f"cumulative must be 'rounded' or 'exact', not {cumulative!r}")
-    # one row per client or item: cached, so the grand total, the row count and
-    # the ranking all read the aggregate instead of recomputing it from the facts
-    revenue = revenue.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = revenue.count()
+    # one row per client or item: written, so the grand total and the ranking read
+    # the aggregate instead of recomputing it from the facts
+    revenue = materialize(revenue, "revenue")
     grand = revenue.agg(F.sum("total_revenue").alias("_grand"))
     # `grand` is a single row
     with_share = (revenue.crossJoin(F.broadcast(grand))
                   .withColumn("revenue_share", percent_half_even(F.col("total_revenue"), F.col("_grand")).cast(SHARE)))
     if cumulative == "rounded":
         ranked = ranked_running_sums(with_share, "total_revenue", key,
-                                     {"cumulative_share": "revenue_share"}, single_task_rows, rows=rows)
+                                     {"cumulative_share": "revenue_share"})
         ranked = ranked.withColumn("cumulative_share", F.col("cumulative_share").cast(SHARE))
     else:
         ranked = ranked_running_sums(with_share, "total_revenue", key,
-                                     {"_running": "total_revenue"}, single_task_rows, rows=rows)
+                                     {"_running": "total_revenue"})
         ranked = ranked.withColumn(
             "cumulative_share", percent_half_even(F.col("_running"), F.col("_grand")).cast(SHARE))
     return ranked.withColumn("abc_category", abc_category("cumulative_share")).drop("_grand", "_running")
 
 
-def abc_clients(store: Store, period: DayRange, cumulative: str = "rounded",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def abc_clients(store: Store, period: DayRange, cumulative: str = "rounded") -> DataFrame:
     """Clients by order revenue in ``period``: ``client, total_revenue, orders_count,
     revenue_share, cumulative_share, abc_category, avg_order_value``, highest revenue first."""
     rev = revenue_by_client(order_view(store, period))
-    out = abc_classes(rev, "client", cumulative, single_task_rows).withColumn(
+    out = abc_classes(rev, "client", cumulative).withColumn(
         "avg_order_value",
         half_even_ratio(F.col("total_revenue"), F.col("orders_count")).cast("decimal(24,2)"))
     return out.select("client", "total_revenue", "orders_count", "revenue_share",
@@ -98,12 +94,11 @@ def abc_clients(store: Store, period: DayRange, cumulative: str = "rounded",
         F.col("total_revenue").desc(), F.col("client").asc())
 
 
-def abc_goods(store: Store, period: DayRange, cumulative: str = "rounded",
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def abc_goods(store: Store, period: DayRange, cumulative: str = "rounded") -> DataFrame:
     """Item labels by line revenue in ``period``: ``item, total_revenue, orders_count,
     revenue_share, cumulative_share, abc_category``, highest revenue first."""
     rev = revenue_by_item(line_view(store, period))
-    out = abc_classes(rev, "item", cumulative, single_task_rows)
+    out = abc_classes(rev, "item", cumulative)
     return out.select("item", "total_revenue", "orders_count", "revenue_share",
                       "cumulative_share", "abc_category").orderBy(
         F.col("total_revenue").desc(), F.col("item").asc())

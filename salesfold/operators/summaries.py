@@ -48,26 +48,11 @@ def sample_key(seed) -> F.Column:
 def sampled_order_ids(store: Store, since: DayRange, n: int = 10, seed=0) -> list[str]:
     """Ids of ``min(n, eligible)`` random distinct orders dated in ``since``.
 
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its own k
-    best candidates and only those reach the final merge, so at most k rows come
-    back.  Repeated rows of one order share its rank; should they leave fewer
-    than n distinct ids among the k rows, k doubles and the top-k runs again.
-    Past ``64 n`` rows the ids are de-duplicated by Spark before the top-k, so
-    the driver never receives more than ``64 n`` rows.
+    Ids are de-duplicated by Spark, then taken as a top-k: each task keeps its
+    ``n`` best candidates, and only ``n`` ids come to the driver.
     """
-    n = int(n)
-    if n <= 0:
-        return []
-    eligible = store.orders.where(since.test("date")).select("order_id")
-    k = n
-    while k <= 64 * n:
-        rows = eligible.orderBy(sample_key(seed), F.col("order_id")).limit(k).collect()
-        ids = list(dict.fromkeys(r.order_id for r in rows))
-        if len(ids) >= n or len(rows) < k:
-            return ids[:n]
-        k *= 2
-    distinct = eligible.dropDuplicates(["order_id"])
-    return [r.order_id for r in distinct.orderBy(sample_key(seed), F.col("order_id")).limit(n).collect()]
+    ids = store.orders.where(since.test("date")).select("order_id").distinct()
+    return [r.order_id for r in ids.orderBy(sample_key(seed), F.col("order_id")).limit(max(0, int(n))).collect()]
 
 
 def sample_orders(store: Store, since: DayRange, n: int = 10, seed=0) -> DataFrame:

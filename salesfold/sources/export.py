@@ -78,7 +78,8 @@ def export_report(df: DataFrame, out_root: str, report: str, run_time: dt.dateti
     path = os.path.join(out_root, report, default_name(report, run_time))
     writer = labelled(df, labels).write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # names keep their outer white space
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

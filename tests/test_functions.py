@@ -43,8 +43,8 @@ def test_bucketed_running_sums_equal_single_task(spark):
     rows = [(f"k{i:03d}", Decimal(i % 17) + Decimal("0.25")) for i in range(400)]
     rows += [(f"t{i}", Decimal("5.25")) for i in range(60)]  # many ties on one value
     df = spark.createDataFrame(rows, "key string, v decimal(14,2)")
-    one = ranked_running_sums(df, "v", "key", {"run": "v"}, single_task_rows=10**6)
-    many = ranked_running_sums(df, "v", "key", {"run": "v"}, single_task_rows=10, ranges=7)
+    one = ranked_running_sums(df, "v", "key", {"run": "v"}, ranges=1)
+    many = ranked_running_sums(df, "v", "key", {"run": "v"}, ranges=7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     total, want = Decimal(0), {}

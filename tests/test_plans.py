@@ -1,6 +1,10 @@
 """Plan shape: filters reach the scan, no row-at-a-time Python in the reports."""
 
 from salesfold import jobs
+from salesfold.functions.periods import report_period
+from salesfold.jobs import latest_as_of
+from salesfold.operators import pareto, views
+from salesfold.sources.store import read_store
 
 
 def _plan(df):
@@ -8,7 +12,9 @@ def _plan(df):
 
 
 def test_period_filter_is_pushed_to_the_scan(spark, sf001):
-    plan = _plan(jobs.abc_clients(spark, sf001, period_days=30))
+    store = read_store(spark, sf001)
+    period = report_period(latest_as_of(store), 30)
+    plan = _plan(pareto.revenue_by_client(views.order_view(store, period)))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan.replace("*", "")
 
 

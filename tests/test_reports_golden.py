@@ -139,3 +139,26 @@ def test_sample_is_distinct_despite_repeated_rows(spark):
     assert len(ids) == len(set(ids)) == 4
     assert summaries.sampled_order_ids(dup, ALL_HISTORY, n=50) and len(
         summaries.sampled_order_ids(dup, ALL_HISTORY, n=50)) == 6
+
+
+def test_reports_follow_the_stored_files(spark, sf0001, tmp_path):
+    """Order files replaced between two calls change the next ABC report."""
+    import shutil
+
+    from salesfold import jobs
+    root = tmp_path / "store"
+    shutil.copytree(sf0001, root, copy_function=shutil.copy)
+    before = {r.client: r.total_revenue for r in jobs.abc_clients(spark, str(root)).collect()}
+    orders = spark.read.parquet(f"{sf0001}/order_headers.parquet")
+    doubled = orders.withColumn("total_sum", (F.col("total_sum") * 2).cast("decimal(14,2)")).toPandas()
+    path = root / "order_headers.parquet"
+    path.chmod(0o644)
+    spark.createDataFrame(doubled, orders.schema).toPandas().to_parquet(path, coerce_timestamps="us")
+    after = {r.client: r.total_revenue for r in jobs.abc_clients(spark, str(root)).collect()}
+    assert before and after == {k: 2 * v for k, v in before.items()}
+
+
+def test_samples_differ_without_a_seed(spark, sf001):
+    from salesfold import jobs
+    draws = {tuple(sorted(r.order_id for r in jobs.sample_orders(spark, sf001).collect())) for _ in range(3)}
+    assert len(draws) > 1

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+from functools import partial
 
 import duckdb
 import pytest
@@ -31,8 +32,8 @@ CASES = {
     "total_sales_by_client": (jobs.total_sales_by_client, summaries.TOTAL_SALES_BY_CLIENT_SQL),
     "top_selling_products": (jobs.top_selling_products, summaries.TOP_SELLING_PRODUCTS_SQL),
     "daily_sales": (jobs.daily_sales, summaries.DAILY_SALES_SQL),
-    "sample_orders": (jobs.sample_orders, summaries.SAMPLE_ORDERS_SQL),
-    "sample_orders_with_lines": (jobs.sample_orders_with_lines, summaries.SAMPLE_ORDERS_WITH_LINES_SQL),
+    "sample_orders": (partial(jobs.sample_orders, seed=0), summaries.SAMPLE_ORDERS_SQL),
+    "sample_orders_with_lines": (partial(jobs.sample_orders_with_lines, seed=0), summaries.SAMPLE_ORDERS_WITH_LINES_SQL),
     "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
     "namesake_clients": (jobs.namesake_clients, quality.NAMESAKE_CLIENTS_SQL),
     "product_name_variants": (jobs.product_name_variants, quality.PRODUCT_NAME_VARIANTS_SQL),
