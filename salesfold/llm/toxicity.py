@@ -101,7 +101,7 @@ class ToxicityModel:
 
 
 def _telling_terms(sample: DataFrame, toxic: int, clean: int, least: float, most_terms: int) -> list[tuple[str, int]]:
-    """Terms whose presence depends on the label (chi-squared), with the number of examples that hold them."""
+    """Terms that speak for toxicity (chi-squared), with the number of examples that hold them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = {0: Counter(), 1: Counter()}
@@ -118,7 +118,7 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, least: float, most
     chi = f"double({n}) * pow({odds}, 2) / (double({toxic}) * {clean} * (bad + good) * ({n} - bad - good))"
     rows = (sample.mapInPandas(count, "term string, bad double, good double").groupBy("term")
             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-            .where(f"bad + good >= 3 and bad + good < {n}").withColumn("chi", F.expr(chi)).where(f"chi >= {least}")
+            .where(f"bad + good >= 3 and bad + good < {n} and bad * {clean} > good * {toxic}").withColumn("chi", F.expr(chi)).where(f"chi >= {least}")
             .orderBy(F.desc("chi"), "term").limit(most_terms))
     return [(r.term, int(r.bad + r.good)) for r in rows.collect()]
 
@@ -136,14 +136,14 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, np.maximum.accumulate([(p[1] + 1) / (p[2] + 2) for p in pools])
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 30000, k: int = 15, least_chi: float = 15.0,
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 30000, k: int = 15, least_chi: float = 30.0,
           most_terms: int = 4096) -> ToxicityModel:
     """Index the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) marks.
 
     About ``max_examples`` are kept, drawn by a hash of their ids; a document
     labelled more than once is toxic if any label says so.
     Null ids and labels teach nothing.  Terms are the ``most_terms`` that
-    depend most on the label, above a chi-squared of ``least_chi``.
+    speak most for toxicity, above a chi-squared of ``least_chi``.
     """
     marks = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max(F.col("toxic").cast("int")).alias("toxic"), F.lit(True).alias("any")))
