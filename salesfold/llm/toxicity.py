@@ -71,17 +71,18 @@ class ToxicityModel:
             at, peak = self.peaks[t]
             bound[at] += w * peak
         best, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                s, e = self.starts[t * blocks + b:t * blocks + b + 2]
-                scores[self.examples[s:e] - b * BLOCK] += w * self.weights[s:e]
-            hits = np.flatnonzero(scores > 0)
-            best, cosines = np.append(best, hits + b * BLOCK), np.append(cosines, scores[hits])
-            order = np.lexsort((best, -cosines.round(9)))[:k]
-            best, cosines = best[order], cosines[order]
+        order, at, step = np.argsort(-bound, kind="stable"), 0, 8
+        while at < blocks and bound[order[at]] > 0 and (len(best) < k or bound[order[at]] >= cosines[-1] - 1e-9):
+            part, at, step = order[at:at + step], at + step, 4 * step
+            cells = (np.asarray(terms)[:, None] * blocks + part).ravel()
+            first = self.starts[cells]
+            sizes = self.starts[cells + 1] - first
+            postings = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            hits, which = np.unique(self.examples[postings], return_inverse=True)
+            scores = np.bincount(which, np.repeat(np.repeat(weights, len(part)), sizes) * self.weights[postings])
+            best, cosines = np.append(best, hits), np.append(cosines, scores)
+            leading = np.lexsort((best, -cosines.round(9)))[:k]
+            best, cosines = best[leading], cosines[leading]
         return best, cosines
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
