@@ -1,10 +1,10 @@
 """Near-duplicate groups: MinHash banding, exact confirmation, connected components.
 
 Documents with the same shingles form a class, and only one of each class goes
-on.  Classes that share a band are candidates.  In a few turns each is compared
-with one pivot of its bands, which joins most groups however large they are; a
-last turn compares, within a band, all classes that are still in different
-components.  Every link is confirmed on full shingle sets, so the components are
+on.  Classes that share a band are candidates.  In two turns each is compared
+with the pivot of each of its bands, which joins most groups however large they
+are; a last turn compares, within a band, all classes that are still in different
+components.  Sketches of the sets rule out nearly all pairs that are no links.  Every link is confirmed on full shingle sets, so the components are
 those of all links among candidates.
 """
 
@@ -23,7 +23,8 @@ from salesfold.sources.store import materialize
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 WORDS_KNOWN = 500_000
-PIVOT_TURNS, PIVOTS = 4, 4
+PIVOT_TURNS = 2
+PARITY_BITS = 1024
 
 _RANDOM = np.random.Generator(np.random.PCG64(2024))
 FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,8 +67,17 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least >> np.uint64(32)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of ``PARITY_BITS`` cells.
+
+    Two sets' parities differ in no more cells than the sets do in shingles.
+    """
+    cells = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, same`` (a digest of the set), ``bands`` and ``bits`` (two of each minimum)."""
+    """``doc_id, n_shingles, same`` (a digest of the set), ``bands``, ``bits`` (two of each minimum) and ``parity``."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(words)
@@ -76,51 +86,63 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle(text)
                 if not len(found):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, 0, None, None, None, None))
                     continue
                 least = minima(found)
                 bands = [xxhash.xxh3_64_intdigest(b.tobytes(), seed=i) - (1 << 63)
                          for i, b in enumerate(least.reshape(BANDS, ROWS))]
                 bits = np.packbits(np.concatenate([least & np.uint64(1), least >> np.uint64(1) & np.uint64(1),
                                                    np.zeros(-2 * HASHES % 64, dtype=np.uint64)]).astype(np.uint8))
-                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands, bits.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands", "bits"]).astype(
+                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands, bits.view(np.int64),
+                             parities(found)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands", "bits", "parity"]).astype(
                 {"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
-        sign, "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, bits array<bigint>")
+        sign, "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, bits array<bigint>, "
+              "parity array<bigint>")
+
+
+def _differing(a: str, b: str, sketch: str, words: int) -> Column:
+    """In how many bits two classes' sketches of ``words`` 64-bit words differ."""
+    return sum((F.bit_count(F.col(f"{a}.{sketch}")[i].bitwiseXOR(F.col(f"{b}.{sketch}")[i])) for i in range(words)),
+               F.lit(0))
 
 
-def _may_link(a: str, b: str, similarity: float) -> Column:
-    """Whether sizes and signature bits leave room for a link.
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches leave room for a link.
 
-    Two bits per minimum agree at (1 + similarity) / 2 on average; the margin is
-    five standard deviations.
+    Linked sets differ in at most (100 - percent) / (100 + percent) of their summed
+    sizes, so sizes and parities never rule out a link.  Two bits per minimum agree at
+    (1 + similarity) / 2 on average; the margin is five standard deviations.
     """
     n = 2 * HASHES
-    matched, unmatched = similarity, 1 - similarity
+    matched, unmatched = percent / 100, 1 - percent / 100
     spread = (HASHES * (4 * matched + 1.5 * unmatched - (2 * matched + unmatched) ** 2)) ** 0.5
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(-(-n // 64))),
-                 F.lit(0))
-    sizes = (F.least(f"{a}.n", f"{b}.n") >= similarity * F.greatest(f"{a}.n", f"{b}.n"))
-    return sizes & (differ <= n * unmatched / 2 + 5 * spread)
+    sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
+    apart = (100 + percent) * _differing(a, b, "parity", PARITY_BITS // 64)
+    return (sizes & (apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
+            & (_differing(a, b, "bits", -(-n // 64)) <= n * unmatched / 2 + 5 * spread))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` of their union."""
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(words)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "set": [shingle(t).view(np.int64) for t in batch["text"]]})
+            keep = []
+            for one, other in zip(batch["text_a"], batch["text_b"]):
+                x, y = shingle(one), shingle(other)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.loc[keep, ["a", "b"]]
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = materialize(docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
-                       .mapInPandas(sets, "id bigint, set array<bigint>"), "shingle-sets")
-    both = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
-    union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+    texts = materialize(docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi"),
+                        "candidate-texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInPandas(linked, "a bigint, b bigint")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -157,24 +179,20 @@ def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each class with a few of other components: the pivots of most of its bands.
+    """Each class with the pivots of its bands that lie in other components.
 
-    A band's pivot is its first class in an order that changes with ``turn``.
+    A band's pivot is its first class in an order that changes with band and ``turn``.
     """
-    order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
+    order = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "component")
     pivots = members.groupBy("band").agg(F.min(order).alias("p")).select(
         "band", F.col("p.id").alias("pivot"), F.col("p.component").alias("other"))
-    shared = (members.join(pivots, "band").where("component <> other").groupBy("id", "pivot")
-              .agg(F.count("*").alias("n")))
-    most = F.slice(F.sort_array(F.collect_list(F.struct("n", "pivot")), asc=False), 1, PIVOTS)
-    return (shared.groupBy("id").agg(most.alias("p"))
-            .select("id", F.explode("p").alias("p"))
-            .select(F.greatest("id", "p.pivot").alias("a"), F.least("id", "p.pivot").alias("b")).distinct())
+    return (members.join(pivots, "band").where("component <> other")
+            .select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
 
 
-def _near_pairs(pairs: DataFrame | None, members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def _near_pairs(pairs: DataFrame | None, members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs``, or of all pairs across components within a band, that may be links."""
-    may_link = _may_link("x", "y", similarity)
+    may_link = _may_link("x", "y", percent)
     if pairs is not None:
         return (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id"))
                 .join(nodes.alias("y"), (F.col("b") == F.col("y.id")) & may_link).select("a", "b"))
@@ -196,26 +214,23 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     signed = materialize(signatures(docs, words), "signatures")
     some = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = materialize(some.groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits")).alias("c"))
+    classes = materialize(some.groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits", "parity")).alias("c"))
                           .select("same", F.col("c.doc_id").alias("id"), F.col("c.n_shingles").alias("n"), "c.bands",
-                                  "c.bits"), "classes")
+                                  "c.bits", "c.parity"), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = materialize(members.join(crowded, "band"), "band-members")
-    nodes = classes.select("id", "n", "bits")
+    nodes = classes.select("id", "n", "bits", "parity")
     groups, links = nodes.where("false").select("id", F.col("id").alias("component")), None
-    turn = 0
-    while turn <= PIVOT_TURNS:
+    for turn in range(PIVOT_TURNS + 1):
         members = materialize(_still_open(members.select("band", "id"), groups), "open-bands")
         pairs = _pivot_pairs(members, turn) if turn < PIVOT_TURNS else None
-        near = materialize(_near_pairs(pairs, members, nodes, percent / 100), "candidates")
+        near = materialize(_near_pairs(pairs, members, nodes, percent), "candidates")
         found = materialize(confirm(near, docs, words, percent), "links")
-        if found.isEmpty():  # pivots join no more: on to the last turn
-            turn = max(turn + 1, PIVOT_TURNS)
+        if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
         groups = materialize(connected_components(links), "components")
-        turn += 1
 
     of_class = classes.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
