@@ -67,6 +67,16 @@ def test_one_of_each_group_stays(docs, texts):
     assert sorted(kept, key=str) == sorted({g for _, g in linked_groups(texts, 5).values()} | {None}, key=str)
 
 
+def test_parities_differ_no_more_than_the_sets():
+    random = np.random.default_rng(5)
+    for size, changed in [(1, 0), (20, 3), (500, 60), (5000, 1500)]:
+        one = np.unique(random.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.unique(np.append(one[changed:], random.integers(0, 1 << 63, changed, dtype=np.uint64)))
+        apart = np.bitwise_count((neardup.parities(one) ^ neardup.parities(other)).view(np.uint64)).sum()
+        assert apart <= len(np.setxor1d(one, other))
+        assert (apart > 0) == (changed > 0)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = neardup.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
