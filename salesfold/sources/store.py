@@ -35,7 +35,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns, in order.
 
     Casting keeps whatever nulls the data holds; the schema's nullability is
-    enforced by :mod:`salesfold.operators.constraints`, not by failing a read.
+    enforced by :mod:`salesfold.operators.quality`, not by failing a read.
     """
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
