@@ -36,6 +36,13 @@ def parse_day(value) -> dt.date:
     raise ValueError(f"not a date: {value!r}")
 
 
+def day_or_days_ago(value, as_of) -> dt.date:
+    """A date as :func:`parse_day` reads it, or a whole number N for N days before ``as_of``'s date."""
+    if type(value) is int or (isinstance(value, str) and value.strip().isdigit()):
+        return parse_moment(as_of).date() - dt.timedelta(days=int(value))
+    return parse_day(value)
+
+
 def parse_moment(value) -> dt.datetime:
     """A naive datetime from a ``datetime``, ``date`` (midnight) or ISO text."""
     if isinstance(value, dt.datetime):
@@ -87,14 +94,15 @@ def report_period(as_of=None, period_days=None, date_from=None, date_to=None,
                   default_days: int | None = None) -> DayRange:
     """The period of a report.
 
-    ``date_from`` with ``date_to`` (both inclusive) wins over ``period_days``.
+    ``date_from`` with ``date_to`` (both inclusive; dates, or days before ``as_of``'s
+    date) wins over ``period_days``.
     Half a range is an error.  Without either, ``default_days`` applies when
     given, else all history.
     """
     if (date_from is None) != (date_to is None):
         raise ValueError("date_from and date_to must be given together")
     if date_from is not None:
-        return inclusive_range(date_from, date_to)
+        return inclusive_range(day_or_days_ago(date_from, as_of), day_or_days_ago(date_to, as_of))
     days = period_days if period_days is not None else default_days
     if days is None:
         return ALL_HISTORY

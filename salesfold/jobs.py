@@ -163,12 +163,12 @@ def average_check_fallback(spark: SparkSession, tables_dir: str, dim=None, as_of
 
 def client_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First purchase date and amount per client name."""
-    return lifecycle.client_first_purchase(read_store(spark, tables_dir))
+    return lifecycle.first_purchase(read_store(spark, tables_dir))
 
 
 def client_last_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last purchase, its amount, order count and spend per client name."""
-    return lifecycle.client_last_purchase(read_store(spark, tables_dir))
+    return lifecycle.last_purchase(read_store(spark, tables_dir))
 
 
 def new_customers(spark: SparkSession, tables_dir: str, as_of=None, period_days=None,
@@ -192,6 +192,19 @@ def inactive_clients(spark: SparkSession, tables_dir: str, as_of=None, cutoff_da
     return lifecycle.inactive_clients(store, as_of, cutoff_days, since(start_date, as_of))
 
 
+def purchase_frequency(spark: SparkSession, tables_dir: str, min_orders: int = 1, as_of=None, period_days=None,
+                       date_from=None, date_to=None) -> DataFrame:
+    """How often clients bought in a period (default: the 15 days before ``as_of``)."""
+    store, as_of = _store_and_as_of(spark, tables_dir, as_of)
+    period = report_period(as_of, period_days, date_from, date_to, default_days=15)
+    return lifecycle.purchase_frequency(store, period, min_orders)
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients of each first-purchase month who still buy in later months."""
+    return lifecycle.client_retention(read_store(spark, tables_dir))
+
+
 # --- summaries ----------------------------------------------------------------
 
 def total_sales_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,6 +227,13 @@ def daily_sales(spark: SparkSession, tables_dir: str, date_from=None, date_to=No
     return summaries.daily_sales(store.orders, inclusive_range(date_from, date_to))
 
 
+def declined_goods(spark: SparkSession, tables_dir: str, as_of=None, period_days=None,
+                   date_from=None, date_to=None) -> DataFrame:
+    """Items that earned less in a period (default: the latest 30 days) than in the one before."""
+    store, as_of = _store_and_as_of(spark, tables_dir, as_of)
+    return summaries.declined_goods(store, report_period(as_of, period_days, date_from, date_to, default_days=30))
+
+
 def sample_orders(spark: SparkSession, tables_dir: str, start_date=None, n: int = 10, seed=None,
                   as_of=None) -> DataFrame:
     """A random sample of orders dated on or after ``start_date`` (default: the latest year).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesfold.functions import sqltext
 from salesfold.functions.periods import ALL_HISTORY, DayRange, month_start
 from salesfold.functions.rounding import half_even_ratio
-from salesfold.operators.views import order_view
+from salesfold.operators.views import order_view, orders_per_client_id
 from salesfold.sources.store import Store
 
 DIMENSIONS = ("overall", "client", "month", "client_month")
@@ -34,10 +34,10 @@ def average_check_overall(store: Store, period: DayRange = ALL_HISTORY) -> DataF
 
 
 def _grouped(store: Store, period: DayRange, keys: list) -> DataFrame:
-    view = order_view(store, period).withColumn("month", month_start("date"))
-    return view.groupBy(*keys).agg(
-        F.count("order_id").alias("orders"),
-        F.sum("total_sum").cast(MONEY_SUM).alias("revenue"))
+    measures = [F.count("order_id").alias("orders"), F.sum("total_sum").alias("revenue")]
+    month = [month_start("date").alias("month")] if "month" in keys else []
+    return orders_per_client_id(store, period, measures, month).groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
 
 
 def average_check_client(store: Store, period: DayRange = ALL_HISTORY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sales summaries by client id, SKU and day, and random order samples."""
+"""Sales summaries by client id, SKU and day, products in decline, and random order samples."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesfold.functions import sqltext
 from salesfold.functions.periods import DayRange
+from salesfold.operators.views import line_view
 from salesfold.sources.store import Store
 
 
@@ -36,6 +37,23 @@ def daily_sales(orders: DataFrame, period: DayRange) -> DataFrame:
             .orderBy("date"))
 
 
+def declined_goods(store: Store, period: DayRange) -> DataFrame:
+    """Items that earned less in ``period`` than in as many days directly before it.
+
+    ``item, previous_revenue, revenue, change``.  Both periods are summed in one
+    pass, so items no longer sold at all are included.
+    """
+    before = DayRange(period.start - (period.stop - period.start), period.start)
+
+    def revenue_in(days: DayRange) -> F.Column:
+        return F.coalesce(F.sum(F.when(days.test("date"), F.col("line_total"))), F.lit(0)).cast("decimal(24,2)")
+
+    return (line_view(store, DayRange(before.start, period.stop)).groupBy("item")
+            .agg(revenue_in(before).alias("previous_revenue"), revenue_in(period).alias("revenue"))
+            .where("revenue < previous_revenue")
+            .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(25,2)")))
+
+
 def sample_key(seed) -> F.Column:
     """A pseudo-random rank per order: ``md5('<seed>:<order_id>')``.
 
@@ -115,3 +133,11 @@ FROM (SELECT * FROM order_headers WHERE order_id IN ({_SAMPLE_IDS})) o
 LEFT JOIN order_lines l ON o.order_id = l.order_id
 ORDER BY o.order_id, l.line_no
 """
+DECLINED_GOODS_SQL = f"""
+SELECT *, CAST(revenue - previous_revenue AS DECIMAL(25,2)) AS change
+FROM (SELECT item,
+             CAST(coalesce(sum(line_total) FILTER (WHERE date < {sqltext.TODAY} - 30), 0) AS DECIMAL(24,2)) AS previous_revenue,
+             CAST(coalesce(sum(line_total) FILTER (WHERE date >= {sqltext.TODAY} - 30), 0) AS DECIMAL(24,2)) AS revenue
+      FROM ({sqltext.LINE_VIEW}) WHERE date >= {sqltext.TODAY} - 60 AND date < {sqltext.TODAY} GROUP BY item)
+WHERE revenue < previous_revenue
+"""

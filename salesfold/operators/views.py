@@ -25,6 +25,18 @@ def order_view(store: Store, period: DayRange = ALL_HISTORY) -> DataFrame:
         "order_id", "client", "date", "total_sum", "price_type")
 
 
+def orders_per_client_id(store: Store, period: DayRange, measures: list[F.Column], keys: list[F.Column]) -> DataFrame:
+    """``client``, ``keys`` and the aggregates ``measures`` of each client id's orders.
+
+    Orders are aggregated before they meet the client's name, so however many
+    orders a client has, the join sees one row of it per key.  Ids that share a
+    name are still apart; reports combine them.
+    """
+    per_id = store.orders.where(period.test("date")).groupBy("client_id", *keys).agg(*measures)
+    clients = store.clients.select("client_id", F.col("client_name").alias("client"))
+    return per_id.join(clients, "client_id", "inner").drop("client_id")
+
+
 def item_label(product_name: str = "product_name", sku: str = "sku") -> F.Column:
     """The line's own product name, or its SKU when the name is NULL."""
     return F.coalesce(F.col(product_name), F.col(sku))

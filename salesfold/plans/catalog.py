@@ -32,6 +32,12 @@ def _start(text: str):
     return parse_day(t)
 
 
+def _day(text: str):
+    """A date, or a number of days before the report's ``as_of``."""
+    t = str(text).strip()
+    return int(t) if t.isdigit() else parse_day(text)
+
+
 def _text(text: str) -> str:
     return str(text)
 
@@ -44,6 +50,7 @@ PARSERS: dict[str, Callable] = {
     "date_from": parse_day,
     "date_to": parse_day,
     "start_date": _start,
+    "min_orders": _int,
     "dim": _text,
     "n": _int,
     "seed": _text,
@@ -77,6 +84,11 @@ REPORTS: dict[str, Report] = {
                             ("as_of", "period_days", "date_from", "date_to")),
     "inactive_clients": Report("Inactive clients", jobs.inactive_clients,
                                ("as_of", "cutoff_days", "start_date")),
+    "purchase_frequency": Report("Purchase frequency", jobs.purchase_frequency,
+                                 ("min_orders", "as_of", "period_days", "date_from", "date_to")),
+    "declined_goods": Report("Goods in decline", jobs.declined_goods,
+                             ("as_of", "period_days", "date_from", "date_to")),
+    "client_retention": Report("Client retention", jobs.client_retention, ()),
     "daily_sales": Report("Daily sales", jobs.daily_sales, ("date_from", "date_to")),
     "total_sales_by_client": Report("Total sales by client", jobs.total_sales_by_client, ()),
     "top_selling_products": Report("Top selling products", jobs.top_selling_products, ()),

@@ -23,6 +23,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<order_id:string,client_id:string,total_sum:decimal(14,2)>" in plan
 
 
+def test_client_reports_aggregate_before_they_join_names(spark, sf001):
+    for job in (jobs.average_check_client, jobs.average_check_month, jobs.client_first_purchase,
+                jobs.inactive_clients):
+        below_join = _plan(job(spark, sf001)).split("HashJoin", 1)[-1]
+        assert "HashAggregate(keys=[client_id#" in below_join or "SortAggregate(key=[client_id#" in below_join
+
+
 def test_reports_have_no_python_udf(spark, sf001):
     for job in (jobs.abc_clients, jobs.abc_goods, jobs.average_check_client, jobs.new_customers,
                 jobs.inactive_clients, jobs.daily_sales, jobs.client_last_purchase):

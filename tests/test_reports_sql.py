@@ -29,6 +29,9 @@ CASES = {
     "client_last_purchase": (jobs.client_last_purchase, lifecycle.CLIENT_LAST_PURCHASE_SQL),
     "new_customers_by_month": (jobs.new_customers_by_month, lifecycle.NEW_CUSTOMERS_BY_MONTH_SQL),
     "inactive_clients": (jobs.inactive_clients, lifecycle.INACTIVE_CLIENTS_SQL),
+    "purchase_frequency": (jobs.purchase_frequency, lifecycle.PURCHASE_FREQUENCY_SQL),
+    "client_retention": (jobs.client_retention, lifecycle.CLIENT_RETENTION_SQL),
+    "declined_goods": (jobs.declined_goods, summaries.DECLINED_GOODS_SQL),
     "total_sales_by_client": (jobs.total_sales_by_client, summaries.TOTAL_SALES_BY_CLIENT_SQL),
     "top_selling_products": (jobs.top_selling_products, summaries.TOP_SELLING_PRODUCTS_SQL),
     "daily_sales": (jobs.daily_sales, summaries.DAILY_SALES_SQL),

@@ -56,7 +56,7 @@ def test_report_parameters(spark, tmp_path):
     with pytest.raises(ValueError):
         parse_params("abc_clients", {"date_from": "01.02.2024"})
     with pytest.raises(KeyError):
-        parse_params("purchase_frequency", {})
+        parse_params("no_such_report", {})
     root = golden.write(spark, str(tmp_path / "store"))
     out = run_report(spark, root, "abc_clients",
                      {"as_of": "2024-03-31T12:00", "date_from": "2024-01-01", "date_to": "2024-03-31"})
