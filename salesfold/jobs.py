@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold import schemas
-from salesfold.functions.periods import ALL_HISTORY, inclusive_range, report_period, since
+from salesfold.functions.periods import ALL_HISTORY, day_or_days_ago, inclusive_range, report_period, since
 from salesfold.operators import changes, lifecycle, merge, order_value, pareto, quality, summaries, views
 from salesfold.operators.changes import ChangeFeed
 from salesfold.plans import replay
@@ -174,10 +174,8 @@ def client_last_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_customers(spark: SparkSession, tables_dir: str, as_of=None, period_days=None,
                   date_from=None, date_to=None) -> DataFrame:
     """Clients whose first purchase falls in the period (default: 7 days before ``as_of``)."""
-    if date_from is not None or date_to is not None:
-        return lifecycle.new_customers(read_store(spark, tables_dir), None, None, date_from, date_to)
     store, as_of = _store_and_as_of(spark, tables_dir, as_of)
-    return lifecycle.new_customers(store, as_of, 7 if period_days is None else period_days)
+    return lifecycle.new_customers(store, as_of, period_days, date_from, date_to)
 
 
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,11 +218,10 @@ def top_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales(spark: SparkSession, tables_dir: str, date_from=None, date_to=None) -> DataFrame:
     """Order count and revenue per day in an inclusive range (default: the latest 90 days)."""
     store = read_store(spark, tables_dir)
-    if date_from is None or date_to is None:
-        end = latest_as_of(store).date() - dt.timedelta(days=1)
-        date_to = date_to or end
-        date_from = date_from or end - dt.timedelta(days=89)
-    return summaries.daily_sales(store.orders, inclusive_range(date_from, date_to))
+    as_of = latest_as_of(store)
+    first, last = (day_or_days_ago(default if day is None else day, as_of)
+                   for day, default in ((date_from, 90), (date_to, 1)))
+    return summaries.daily_sales(store.orders, inclusive_range(first, last))
 
 
 def declined_goods(spark: SparkSession, tables_dir: str, as_of=None, period_days=None,
@@ -358,6 +355,19 @@ def replay_store(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return replay.read_committed(spark, out_dir)
 
 
+def ingest_order_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole feed and report on each post: ``post_id, accepted, reject_pos, reason``.
+
+    The four resulting tables are committed together in ``out_dir``, beside the
+    ``quarantine`` of rejected posts, which change no table.
+    """
+    store, feed = _feed(spark, tables_dir)
+    out_dir = out_dir or scratch_dir(spark, "ingest")
+    feed.rejected_posts().write.parquet(os.path.join(out_dir, "quarantine.parquet"))
+    replay.commit_store(replay.replay_feed(store, feed), out_dir)
+    return feed.status.select("post_id", "accepted", "reject_pos", "reason")
+
+
 def _replay_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
     """Apply the whole feed and write only table ``name``; returns it as read back."""
     store, feed = _feed(spark, tables_dir)
@@ -409,7 +419,7 @@ def _write_one(df: DataFrame, spark: SparkSession, name: str, out_dir: str | Non
     out = conform(df, schemas.STORE[name])
     if name in CLUSTER_BY:
         out = out.sortWithinPartitions(*CLUSTER_BY[name])
-    out.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    out.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
     return read_table(spark, out_dir, name)
 
 
@@ -491,7 +501,7 @@ def create_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ddl.create_missing_tables(spark, tables_dir)
     ddl.check_columns(spark, tables_dir)
-    return ddl.describe_tables(spark)
+    return ddl.describe_tables(spark, tables_dir)
 
 
 def run_report(spark: SparkSession, tables_dir: str, report: str = "abc_clients",

@@ -280,6 +280,10 @@ class ChangeFeed:
                 .select("post_id", "received_at", "pos", "order_id", "line_no", "sku", "product_name",
                         "qty", "price", "total", "vat", "selfcost"))
 
+    def rejected_posts(self) -> DataFrame:
+        """The posts that the ingest rejects, as received."""
+        return self.posts.join(self.status.where(~F.col("accepted")).select("post_id"), "post_id", "left_semi")
+
     def unpersist(self) -> None:
         """Drop references to the materialized parse; the feed must not be used afterwards."""
         for name in ("_typed", "records", "lines", "status", "accepted_records", "accepted_lines"):

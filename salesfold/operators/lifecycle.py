@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesfold.functions import sqltext
-from salesfold.functions.periods import ALL_HISTORY, DayRange, ceil_day, month_start, parse_moment
+from salesfold.functions.periods import (ALL_HISTORY, DayRange, ceil_day, day_or_days_ago, inclusive_range,
+                                         month_start, parse_moment)
 from salesfold.functions.rounding import half_even_ratio, percent_half_even
 from salesfold.operators.views import orders_per_client_id
 from salesfold.sources.store import Store
@@ -57,9 +58,8 @@ def new_customers(store: Store, as_of=None, period_days: int | None = 7,
     if (date_from is None) != (date_to is None):
         raise ValueError("date_from and date_to must be given together")
     if date_from is not None:
-        from salesfold.functions.periods import inclusive_range, parse_day
-        period = inclusive_range(date_from, date_to)
-        start, end = parse_day(date_from), parse_day(date_to)
+        start, end = day_or_days_ago(date_from, as_of), day_or_days_ago(date_to, as_of)
+        period = inclusive_range(start, end)
     else:
         t = parse_moment(as_of)
         days = 7 if period_days is None else int(period_days)

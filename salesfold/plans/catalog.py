@@ -47,8 +47,8 @@ PARSERS: dict[str, Callable] = {
     "as_of": parse_moment,
     "period_days": _int,
     "cutoff_days": _int,
-    "date_from": parse_day,
-    "date_to": parse_day,
+    "date_from": _day,
+    "date_to": _day,
     "start_date": _start,
     "min_orders": _int,
     "dim": _text,

@@ -49,14 +49,21 @@ def apply_post(store: Store, feed: ChangeFeed, post_id: int, replace_lines: bool
 
 
 def commit_store(store: Store, out_dir: str) -> str:
-    """Write the four tables under ``out_dir`` and then the commit marker; returns ``out_dir``."""
-    spark = store.orders.sparkSession
-    write_store(store, out_dir, mode="overwrite")
-    spark.range(1).selectExpr("current_timestamp() AS committed_at").write.mode("overwrite").parquet(
-        os.path.join(out_dir, COMMIT_MARKER))
+    """Write the four tables under ``out_dir`` and then the commit marker; returns ``out_dir``.
+
+    A folder that holds tables already is refused, so a reader never meets a
+    marker beside half-replaced tables.
+    """
+    write_store(store, out_dir)
+    mark_committed(store.orders.sparkSession, out_dir)
     return out_dir
 
 
+def mark_committed(spark: SparkSession, out_dir: str) -> None:
+    """Declare the version in ``out_dir`` complete."""
+    spark.range(1).selectExpr("current_timestamp() AS committed_at").write.parquet(os.path.join(out_dir, COMMIT_MARKER))
+
+
 def read_committed(spark: SparkSession, out_dir: str) -> Store:
     """Read a version written by :func:`commit_store`; fails if it was never completed."""
     spark.read.parquet(os.path.join(out_dir, COMMIT_MARKER)).schema  # raises when absent

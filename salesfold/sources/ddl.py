@@ -54,8 +54,14 @@ def check_columns(spark: SparkSession, root: str) -> None:
             raise ValueError(f"table {name} lacks columns {missing}")
 
 
-def describe_tables(spark: SparkSession) -> DataFrame:
-    """``table_name, column_name, position, data_type, nullable`` of the fixed schemas."""
-    rows = [(name, f.name, i, f.dataType.simpleString(), f.nullable)
-            for name, schema in schemas.STORE.items() for i, f in enumerate(schema.fields, start=1)]
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name, column_name, position, data_type, nullable`` of the tables under ``root``.
+
+    Names, order and types are those of the stored files; Parquet does not keep
+    which columns may be null, so that comes from the fixed schemas.
+    """
+    required = {(name, f.name) for name, schema in schemas.STORE.items() for f in schema.fields if not f.nullable}
+    rows = [(name, f.name, i, f.dataType.simpleString(), (name, f.name) not in required)
+            for name in schemas.STORE
+            for i, f in enumerate(spark.read.parquet(require_table(spark, root, name)).schema.fields, start=1)]
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)

@@ -35,7 +35,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns, in order.
 
     Casting keeps whatever nulls the data holds; the schema's nullability is
-    enforced by :mod:`salesfold.operators.quality`, not by failing a read.
+    checked by :mod:`salesfold.operators.quality`, not by failing a read.
     """
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -89,13 +89,13 @@ CLUSTER_BY = {
 }
 
 
-def write_store(store: Store, out_dir: str, mode: str = "errorifexists") -> None:
+def write_store(store: Store, out_dir: str) -> None:
     """Write the four tables as Parquet folders ``<out_dir>/<table>.parquet``."""
     for name, df in store.as_dict().items():
         out = conform(df, schemas.STORE[name])
         if name in CLUSTER_BY:
             out = out.sortWithinPartitions(*CLUSTER_BY[name])
-        out.write.mode(mode).parquet(os.path.join(out_dir, f"{name}.parquet"))
+        out.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

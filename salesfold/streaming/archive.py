@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesfold.sources.posts import archive_rows, utc_date
+from salesfold.sources.store import path_exists
 
 # Microsecond timestamps with offset, so received_at survives the round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -28,8 +29,12 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def archive_posts(posts: DataFrame, archive_dir: str) -> None:
-    """Write one archive row per distinct post (batch)."""
-    (archive_rows(posts).write.mode("append").partitionBy("received_date")
+    """Archive each distinct post that ``archive_dir`` does not hold yet (batch)."""
+    rows = archive_rows(posts)
+    if path_exists(posts.sparkSession, archive_dir):
+        held = read_archive(posts.sparkSession, archive_dir).select("post_id")
+        rows = rows.join(held, "post_id", "left_anti")
+    (rows.write.mode("append").partitionBy("received_date")
      .option("timestampFormat", TIMESTAMP_FORMAT).json(archive_dir))
 
 

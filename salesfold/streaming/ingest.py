@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesfold import schemas
 from salesfold.functions.periods import parse_day
 from salesfold.operators.changes import ChangeFeed
-from salesfold.plans.replay import COMMIT_MARKER, replay_feed
+from salesfold.plans.replay import mark_committed, replay_feed
 from salesfold.sources.store import Store, read_store, write_store
 from salesfold.streaming import state
 
@@ -61,6 +61,8 @@ def apply_batch(base_dir: str, state_dir: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_id in state.committed_versions(spark, state_dir):
+            return  # stopped after the commit, before the stream noted its progress
         prev = state.latest_before(spark, state_dir, batch_id)
         if prev is None:
             store = read_store(spark, base_dir)
@@ -70,16 +72,14 @@ def apply_batch(base_dir: str, state_dir: str):
         feed = ChangeFeed(batch, store.products)
         nxt = replay_feed(store, feed)
         changed = feed.accepted_records.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        folder = state.version_dir(state_dir, batch_id)
-        write_store(nxt, folder, mode="overwrite")
+        folder = state.new_version_dir(state_dir, batch_id)
+        write_store(nxt, folder)
         written = read_store(spark, folder)
-        refresh_daily(daily, store.orders, written.orders, changed).write.mode("overwrite").parquet(
+        refresh_daily(daily, store.orders, written.orders, changed).write.parquet(
             os.path.join(folder, f"{DAILY}.parquet"))
-        feed.status.write.mode("overwrite").parquet(os.path.join(folder, f"{OUTCOMES}.parquet"))
-        (batch.join(feed.status.where(~F.col("accepted")).select("post_id"), "post_id", "left_semi")
-         .write.mode("overwrite").parquet(os.path.join(folder, f"{QUARANTINE}.parquet")))
-        spark.range(1).selectExpr("current_timestamp() AS committed_at").write.mode("overwrite").parquet(
-            os.path.join(folder, COMMIT_MARKER))
+        feed.status.write.parquet(os.path.join(folder, f"{OUTCOMES}.parquet"))
+        feed.rejected_posts().write.parquet(os.path.join(folder, f"{QUARANTINE}.parquet"))
+        mark_committed(spark, folder)
         feed.unpersist()
 
     return run
@@ -134,7 +134,7 @@ def current_daily_sales(spark: SparkSession, state_dir: str, base_dir: str,
 
 def post_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per-post outcomes of every committed batch."""
-    folders = [state.version_dir(state_dir, v) for v in state.committed_versions(spark, state_dir)]
+    folders = state.committed_versions(spark, state_dir).values()
     if not folders:
         return spark.createDataFrame([], "post_id bigint, received_at timestamp, accepted boolean, "
                                          "reject_pos int, reason string")

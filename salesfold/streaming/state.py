@@ -1,14 +1,15 @@
 """Versioned store folders written by a streaming job, one version per micro-batch.
 
 Micro-batch ``n`` reads the latest committed version before ``n`` and writes
-version ``n``; a retried batch rewrites the same folder, so retries are
-harmless.  A version counts only once its commit marker is written, after all
-of its tables.
+version ``n``.  Every attempt at a batch has a folder of its own, which counts
+only once its commit marker is written, after all of its tables; a batch that
+is committed is not applied again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +19,9 @@ from salesfold.sources.store import path_exists
 VERSION_PREFIX = "v="
 
 
-def version_dir(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, f"{VERSION_PREFIX}{batch_id:012d}")
+def new_version_dir(state_dir: str, batch_id: int) -> str:
+    """A folder for one attempt at a batch."""
+    return os.path.join(state_dir, f"{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,20 +32,20 @@ def _fs(spark: SparkSession, path: str):
 exists = path_exists
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Batch ids of the committed versions under ``state_dir``, ascending."""
+def committed_versions(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """The folder of each committed version under ``state_dir`` by its batch id, ascending."""
     fs, jpath = _fs(spark, state_dir)
     if not fs.exists(jpath):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
         if name.startswith(VERSION_PREFIX) and exists(spark, os.path.join(state_dir, name, COMMIT_MARKER)):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+            out[int(name[len(VERSION_PREFIX):].split("-")[0])] = os.path.join(state_dir, name)
+    return dict(sorted(out.items()))
 
 
 def latest_before(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> str | None:
     """Folder of the newest committed version older than ``batch_id`` (any, when None)."""
-    versions = [v for v in committed_versions(spark, state_dir) if batch_id is None or v < batch_id]
-    return version_dir(state_dir, versions[-1]) if versions else None
+    folders = [folder for v, folder in committed_versions(spark, state_dir).items() if batch_id is None or v < batch_id]
+    return folders[-1] if folders else None

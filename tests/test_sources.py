@@ -5,6 +5,7 @@ import uuid
 
 import golden
 import pytest
+from pyspark.sql import functions as F
 
 from salesfold import jobs
 from salesfold.plans.catalog import parse_params, run_report
@@ -45,6 +46,12 @@ def test_create_missing_tables_and_describe(spark, tmp_path):
     desc = {(r.table_name, r.column_name): r for r in jobs.create_typed_tables(spark, root).collect()}
     assert len(desc) == 35
     assert desc[("order_lines", "qty")].data_type == "decimal(15,3)"
+    other = str(tmp_path / "other")  # amounts stored as double are described as such
+    golden.store(spark).orders.withColumn("total_sum", F.col("total_sum").cast("double")).write.parquet(
+        f"{other}/order_headers.parquet")
+    types = {r.column_name: r.data_type for r in jobs.create_typed_tables(spark, other).collect()
+             if r.table_name == "order_headers"}
+    assert types["total_sum"] == "double"
     assert not desc[("order_headers", "price_type")].nullable and desc[("order_headers", "status")].nullable
 
 
@@ -61,6 +68,8 @@ def test_report_parameters(spark, tmp_path):
     out = run_report(spark, root, "abc_clients",
                      {"as_of": "2024-03-31T12:00", "date_from": "2024-01-01", "date_to": "2024-03-31"})
     assert [r.client for r in out.collect()] == ["Alder", "Birch", "Cedar", "Dune"]
+    ago = run_report(spark, root, "abc_clients", {"as_of": "2024-03-31T12:00", "date_from": "90", "date_to": "0"})
+    assert ago.collect() == out.collect()
     dims = run_report(spark, root, "average_check", {"dim": "month"})
     assert dims.columns == ["month", "avg_check", "orders", "revenue"]
 

@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from salesfold import jobs
 from salesfold.sources.store import read_posts
-from salesfold.streaming import archive, ingest
+from salesfold.streaming import archive, ingest, state
 
 
 def land(spark, tables_dir, landing, chunk_ids):
@@ -68,3 +69,21 @@ def test_archive_stream_keeps_each_post_once_and_exact(spark, sf001, tmp_path):
     assert got == want
     batch = jobs.archive_raw_posts(spark, sf001, str(tmp_path / "batch"))
     assert _rows(batch) == _rows(archive.read_archive(spark, out))
+    jobs.archive_raw_posts(spark, sf001, str(tmp_path / "batch"))  # a second run adds nothing
+    assert _rows(archive.read_archive(spark, str(tmp_path / "batch"))) == _rows(archive.read_archive(spark, out))
+
+
+def test_a_committed_batch_is_not_applied_again(spark, sf001, streamed):
+    before = state.committed_versions(spark, streamed)
+    ingest.apply_batch(sf001, streamed)(read_posts(spark, sf001), max(before))
+    assert state.committed_versions(spark, streamed) == before
+
+
+def test_batch_ingest_reports_what_the_stream_recorded(spark, sf001, streamed, tmp_path):
+    out = str(tmp_path / "ingest")
+    got = jobs.ingest_order_posts(spark, sf001, out)
+    assert _rows(got) == _rows(ingest.post_outcomes(spark, streamed).select(*got.columns))
+    quarantined = {r.post_id for r in spark.read.parquet(os.path.join(out, "quarantine.parquet")).collect()}
+    assert quarantined == {r.post_id for r in got.collect() if not r.accepted}
+    with pytest.raises(AnalysisException):  # a used folder is refused, and its tables stay
+        jobs.ingest_order_posts(spark, sf001, out)
