@@ -170,7 +170,7 @@ def register_clients(clients: DataFrame, records: DataFrame) -> DataFrame:
 
 def register_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue plus the unseen SKUs of accepted lines, as active products named by their
-    first non-null line name."""
+    first non-null line name, or by the SKU itself when no line names it."""
     lines = lines.where(F.col("sku").isNotNull())
     order = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("p"),
                      F.col("pos").alias("pos"), F.col("line_no").alias("line_no"))
@@ -179,7 +179,7 @@ def register_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         .alias("_named"),
         F.min(F.struct(order.alias("o"), "received_at")).alias("_first"))
     new = per_sku.join(products.select("sku"), "sku", "left_anti").select(
-        "sku", F.col("_named.product_name").alias("product_name"),
+        "sku", F.coalesce("_named.product_name", "sku").alias("product_name"),
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("category", "string"), ("brand", "string"), ("description", "string"),
            ("unit_price", "decimal(14,2)"), ("cost_price", "decimal(14,2)"))],

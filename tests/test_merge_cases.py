@@ -41,6 +41,15 @@ def test_sample_batch_adds_and_deletes(spark):
     assert (counts.sales_items_processed, counts.items_processed, counts.total_sales_with_items) == (1, 2, 1)
 
 
+def test_a_product_that_only_an_earlier_post_names_gets_its_sku_as_name(spark):
+    named = [order("o8", "c1", "Alder", "2024-03-30", 10, [line("s9", "Quince", 1, 10, 10)])]
+    unnamed = [order("o9", "c1", "Alder", "2024-03-30", 10, [line("s9", None, 1, 10, 10)])]
+    st = golden.store(spark)
+    feed = ChangeFeed(golden.posts(spark, named, unnamed), st.products)
+    last = max(r.post_id for r in feed.status.collect())
+    assert {r.sku: r.product_name for r in apply_post(st, feed, last).products.collect()}["s9"] == "s9"
+
+
 def test_last_duplicate_wins_and_audit_columns(spark):
     o3 = lambda total: order("o3", "c2", "Birch", "2024-01-31", total, [line("s3", "Lime", 4, 25, total)])
     _, t = run(spark, [o3(110), o3(120)])
