@@ -12,8 +12,22 @@ from salesfold.llm import (fingerprints, language, mixing, neardup, packing, rep
 from salesfold.llm.tables import fold_of, read
 from salesfold.sources.store import scratch_dir
 
-#: Words in host names that mark gambling, adult and spam sites, from which the url model learns.
-UNWANTED_HOST_WORDS = ["adult", "bets", "casino", "porn", "poker", "spam", "viagra", "xxx"]
+#: Patterns in host names that mark gambling, adult, pharmacy, spam, advertising and tracking sites.  With
+#: ``ORDINARY_HOST_WORDS`` they label the urls from which the url model learns.
+UNWANTED_HOST_WORDS = [
+    "bets", r"\bbet\b", "betting", "casino", "gambling", "jackpot", "poker", "roulette", r"\bslots\b",
+    "adult", "camgirl", "escorts", "hentai", "porn", r"\bsex\b", "xxx",
+    "cialis", "pharmacy", r"\bpills?\b", "viagra",
+    r"\bclickbait\b", "payday", "spam", r"\bwarez\b",
+    r"\bads?\b", "adserver", "adservice", "advertising", "banners", "popunder",
+    "analytics", "doubleclick", "telemetry", r"\btrack(er|ers|ing)?\b"]
+
+#: Patterns in host names that mark ordinary sites: what people, papers, schools and public bodies publish.
+ORDINARY_HOST_WORDS = [
+    rf"\b{word}\b" for word in (
+        "academy", "archive", "blog", "books", "church", "city", "college", "docs", "edu", "forum", "gov", "health",
+        "history", "hospital", "journal", "library", "magazine", "museum", "music", "news", "press", "radio",
+        "recipes", "school", "science", "sports", "times", "travel", "university", "weather", "wiki")]
 
 URL_RULES = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
              url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
@@ -29,12 +43,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts on every page's url; the model learns from urls whose host has an unwanted word."""
+    """Verdicts on every page's url; the model learns from urls whose host has an unwanted or an ordinary word."""
     pages = url_filter.with_place(read(spark, tables_dir, "pages").select("page_id", "url"))
-    blocked = F.when(F.col("host") != "", F.regexp_like("host", F.lit("|".join(UNWANTED_HOST_WORDS))).cast("int"))
+    blocked = url_filter.label_hosts(UNWANTED_HOST_WORDS, ORDINARY_HOST_WORDS)
     suffixes = url_filter.suffix_statistics(pages, blocked)
     model = url_filter.train(pages.withColumn("blocked", blocked), suffixes)
-    return url_filter.judge_urls(pages, URL_RULES, model, suffixes)
+    return url_filter.judge_urls(pages, URL_RULES, model, suffixes, blocked)
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,20 +45,33 @@ def rule_of(rules: list[Rule], value: str) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def label_hosts(unwanted: list[str], ordinary: list[str]) -> Column:
+    """1 where ``host`` has a pattern of ``unwanted``, else 0 where it has one of ``ordinary``, else null.
+
+    A host with neither is unclear: to call it clean would teach that unwanted sites of other names are clean.
+    """
+    return (F.when(F.regexp_like("host", F.lit("|".join(unwanted))), 1)
+            .when(F.regexp_like("host", F.lit("|".join(ordinary))), 0))
+
+
 def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add the columns of ``FEATURES``; ``pages`` has url, host and path."""
+    """Add the columns of ``FEATURES``; ``pages`` has url, host and path.
+
+    A first label such as ``www`` or ``blog`` says how a site is served, not what it is, and is left out.
+    """
     url = F.coalesce("url", F.lit(""))
-    letters = F.filter(F.split("host", ""), lambda c: c != "")
-    size = F.greatest(F.length("host"), F.lit(1))
+    site = F.regexp_replace("host", r"^(www|m|blog)\.", "")
+    letters = F.filter(F.split(site, ""), lambda c: c != "")
+    size = F.greatest(F.length(site), F.lit(1))
     bits = F.aggregate(
         F.array_distinct(letters), F.lit(0.0),
         lambda sum, c: sum - (F.size(F.filter(letters, lambda x: x == c)) / size)
         * F.log2(F.size(F.filter(letters, lambda x: x == c)) / size))
     rows = pages.withColumns({
         "suffix": F.substring_index("host", ".", -1),
-        "url_length": F.length(url), "host_length": F.length("host"),
-        "host_labels": F.size(F.split("host", r"\.")),
-        "host_hyphens": F.regexp_count("host", F.lit("-")),
+        "url_length": F.length(url) - F.length("host") + F.length(site), "host_length": F.length(site),
+        "host_labels": F.size(F.split(site, r"\.")),
+        "host_hyphens": F.regexp_count(site, F.lit("-")),
         "path_depth": F.regexp_count("path", F.lit("/[^/]")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
         "host_entropy": bits,
@@ -71,10 +84,10 @@ def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def suffix_statistics(pages: DataFrame, blocked: Column) -> DataFrame:
-    """Per last label of the host: its number of urls and the smoothed share that is labelled blocked."""
+    """Per last label of the host: its number of urls and the smoothed share of the labelled ones that is blocked."""
     return (pages.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
             .agg(F.count("*").alias("suffix_urls"),
-                 ((F.sum(F.coalesce(blocked.cast("int"), F.lit(0))) + 1) / (F.count("*") + 20)).alias("suffix_blocked")))
+                 ((F.coalesce(F.sum(blocked.cast("int")), F.lit(0)) + 1) / (F.count(blocked) + 20)).alias("suffix_blocked")))
 
 
 def train(labelled: DataFrame, suffixes: DataFrame, per_class: int = 10000) -> PipelineModel | None:
@@ -90,11 +103,13 @@ def train(labelled: DataFrame, suffixes: DataFrame, per_class: int = 10000) -> P
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(rows)
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, suffixes: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, suffixes: DataFrame,
+               blocked: Column | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row of ``pages`` (page_id, url).
 
-    The longest rule that fits decides; else the trees do.  Without a model, and
-    for urls without a host, what no rule covers is allowed.  Repeated rows are each judged.
+    The longest rule that fits decides; else hosts whose label ``blocked`` is 1 are
+    blocked, and the trees judge the others.  Without a model, and for urls without a
+    host, what neither covers is allowed.  Repeated rows are each judged.
     """
     rows = with_place(pages.select("page_id", "url")).withColumns(
         {"rule": rule_of(rules, "text"), "decided": rule_of(rules, "verdict")})
@@ -103,4 +118,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None,
     else:
         rows = model.transform(lexical_features(rows, suffixes))
         guess = F.when((F.col("prediction") == 1) & (F.col("host") != ""), "block").otherwise("allow")
+    if blocked is not None:
+        guess = F.when(blocked == 1, "block").otherwise(guess)
     return rows.select("page_id", "host", "path", "rule", F.coalesce("decided", guess).alias("verdict"))

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesfold.llm import (fingerprints, language, mixing, neardup, packing, repetition, sharding, toxicity,
-                           url_filter, warc)
+from salesfold.llm import (fingerprints, jobs, language, mixing, neardup, packing, repetition, sharding,
+                           toxicity, url_filter, warc)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, size string"
 
@@ -293,6 +293,20 @@ def test_url_rules_and_trees(spark):
         ("b.a.net", "/en/x", "a.net/en/"), ("xa.net", "/en/", "net/"), ("a.net", "", None), ("", "", None), ("", "", None)]
 
 
+def test_unwanted_hosts_outside_the_list_are_found(spark, tmp_path, monkeypatch):
+    """Sites whose words are held out of training are blocked for their likeness to listed ones."""
+    rng = random.Random(10)
+    unwanted = ["best-casino-win", "cheap-pills-now", "free-poker-chips", "my-spam-farm"]  # made up for the test
+    plain = ["blog." + words(rng, 1) for _ in range(20)] + [words(rng, 1) for _ in range(20)]
+    hosts = {h: "block" for h in unwanted} | {h: "allow" for h in plain}
+    urls = [(i, f"http://{h}.example.com/{i}") for i, h in enumerate(list(hosts) * 10)]
+    spark.createDataFrame(urls, "page_id bigint, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(jobs, "URL_RULES", [url_filter.Rule("block", "net", "/")])
+    monkeypatch.setattr(jobs, "UNWANTED_HOST_WORDS", ["casino", "poker"])
+    got = jobs.url_verdicts(spark, str(tmp_path)).select("host", "verdict").distinct().collect()
+    assert {r.host.removesuffix(".example.com"): r.verdict for r in got} == hosts
+
+
 @pytest.mark.parametrize("kept", ["true", "false"])
 def test_odd_rows_and_empty_tables(spark, docs, tmp_path, kept):
     """Every operator gives a row for each odd row, and none for an empty table."""
