@@ -144,15 +144,18 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 30000, k: int
     About ``max_examples`` are kept, drawn by a hash of their ids; a document
     labelled more than once is toxic if any label says so.
     Null ids and labels teach nothing.  Terms are the ``most_terms`` that
-    speak most for toxicity, above a chi-squared of ``least_chi``.
+    speak most for toxicity, above a chi-squared of ``least_chi``.  Few examples
+    cannot reach that, nor do they hold as many terms that stand out by chance:
+    for them the bar is four times the logarithm of their number.
     """
     marks = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max(F.col("toxic").cast("int")).alias("toxic"), F.lit(True).alias("any")))
     drawn = F.broadcast(sample_per_class(marks, "any", ["doc_id"], max_examples).drop("any"))
     sample = materialize(docs.select("doc_id", "text").join(drawn, "doc_id"), "toxicity-examples")
     sizes = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
-    terms = _telling_terms(sample, sizes.get(1, 0), sizes.get(0, 0), least_chi, most_terms) if len(sizes) > 1 else []
     n = sum(sizes.values())
+    least = min(least_chi, 4 * math.log(n)) if n else least_chi
+    terms = _telling_terms(sample, sizes.get(1, 0), sizes.get(0, 0), least, most_terms) if len(sizes) > 1 else []
     idf = {t: (i, math.log((n + 1) / held) + 1) for i, (t, held) in enumerate(terms)}
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -259,6 +259,22 @@ def test_toxicity_of_held_out_texts(insults):
     assert all(r.evidence for r in got.where("toxic = 1").collect())
 
 
+def test_few_labels_teach_toxicity(spark):
+    """Seventy labels, ten of them toxic, are enough to find held-out texts with the same made-up insults."""
+    rng = random.Random(12)
+    insults = ["grumbler", "nitwit", "oafish", "dullard", "bumpkin"]
+    rows = []
+    for i in range(210):
+        bad = i % 7 == 0
+        text = words(rng, 40).split() + [insults[i // 7 % 5], insults[(i // 7 + 1) % 5]] * bad
+        rows.append((i, " ".join(text), int(bad)))
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(texts, texts.where("doc_id < 70").select("doc_id", "toxic"))
+    assert set(insults) <= model.idf.keys()
+    got = toxicity.score_toxicity(texts, model).join(texts.select("doc_id", "toxic"), "doc_id").where("doc_id >= 70")
+    assert got.where("predicted <> toxic").count() <= 7  # of 140
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(8)
     terms = [f"t{i}" for i in range(30)]
