@@ -32,18 +32,18 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` file, for the faster encoder.
 
     Such files write a byte as the character of that number if it is printable, else as
-    the next one from 256 on.  Ids rise in the order of merging, and special tokens'
-    strings in a text are ordinary text.
+    the next one from 256 on.  Ids rise in the order of merging.  The file's added
+    tokens, such as an end-of-text mark, are special tokens here.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
@@ -53,11 +53,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, task, seen = load_encoding(tokenizer).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encoding, task, seen = load_encoding(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or ""), 0], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), 0], dtype="<u4")
                 n = len(ids)
                 starts = range((n % capacity or capacity) - capacity, n, capacity)
                 for piece, at in enumerate(starts):

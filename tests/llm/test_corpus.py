@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -131,6 +132,19 @@ def test_packing_is_whole_and_tight(docs, texts):
     assert max(r.sequence + 1 for r in runs) <= len(by_sequence)
 
 
+def test_packed_ids_equal_tokenizers_for_added_tokens(spark):
+    """Texts that hold the vocabulary's end-of-text mark, made up for the test."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    mark = "<|endoftext|>"
+    texts = [f"a {mark} b", mark, f"{mark}{mark}\n", f"one  {mark}  two\n\n{mark}it's", "<|endoftext", f"é{mark}中 <|other|>"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path).collect()
+    tokenizer = Tokenizer.from_file(path)
+    for r in rows:
+        ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], dtype="<u4")
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(ids))
+    assert len(rows) == len(texts)
+
+
 def plain_best_fit(lengths, capacity):
     """Best-fit decreasing, a document at a time."""
     rooms = []
