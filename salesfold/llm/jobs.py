@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfold.llm import (fingerprints, language, mixing, neardup, packing, repetition, sharding, toxicity,
-                           url_filter, warc)
+from salesfold.llm import (fingerprints, language, mixing, neardup, packing, repetition, sharding, token_files,
+                           toxicity, url_filter, warc)
 from salesfold.llm.tables import fold_of, read
 from salesfold.sources.store import scratch_dir
 
@@ -105,3 +105,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of 150% of the corpus takes."""
     return mixing.mix_sources(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to files in the cluster's shared folder and read them back.
+
+    Ids are those of ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names, with 2 as the end mark.
+    """
+    files = token_files.write_documents(read(spark, tables_dir, "documents"),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                        scratch_dir(spark, "token-ids"), end_id=2)
+    return token_files.read_documents(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
