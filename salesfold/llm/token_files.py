@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from salesfold.sources.store import materialize
 MARK = b"IDS-S8B1"
 BLOCK = 1024
 BATCH_IDS = 1 << 20
-PIECES_KNOWN = 500_000
+PIECES_KNOWN = 1_000_000
 
 #: By selector: the number of ids in a word, and the bits of each.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -177,34 +177,56 @@ def read_file(source) -> Iterator[tuple[int | None, int, np.ndarray]]:
         at = after
 
 
-class WordEncoder:
-    """Token ids of whole texts for vocabularies whose tokens never span white space and ignore case.
+#: The character by which byte-level vocabularies write each byte: its own if printable, else the next from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = iter(range(256, 512))
+BYTE_NAMES = {b: b if b in _PRINTABLE else next(_OTHERS) for b in range(256)}
 
-    The library encodes each piece between white space once and its ids are remembered.
-    Punctuation behind a letter is a piece of its own, as such vocabularies part them anyway, unless
-    the text holds one of the vocabulary's marks, such as an end-of-text mark.
+
+class WordEncoder(dict):
+    """Token ids of whole texts for byte-level vocabularies whose tokens never span white space and ignore case.
+
+    The library encodes each piece between white space once, and this dictionary holds its ids.  Such
+    vocabularies part punctuation from the letters before it, so a piece is put together from known
+    parts.  A text that holds one of the vocabulary's marks, such as an end-of-text mark, is encoded as a whole.
     """
 
     BREAK = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, list[int]] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         if any(m in text for m in self.marks):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        pieces = self.BREAK.sub(" ", text).encode().lower().split()  # bytes: only ASCII space splits
-        new = set(pieces).difference(self.known)
-        if new:
-            if len(self.known) > PIECES_KNOWN:
-                self.known.clear()
-                new = set(pieces)
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self.known.update((p, e.ids) for p, e in zip(new, found))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), dtype=np.uint32)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        if len(self) > PIECES_KNOWN:
+            self.clear()
+        pieces = text.encode().lower().split()  # bytes: only A-Z change, only ASCII space splits
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4")
+
+    def __missing__(self, key: bytes) -> bytes:
+        ids = self[key] = self._encode(key.decode())
+        return ids
+
+    def _encode(self, piece: str) -> bytes:
+        parts = self.BREAK.sub(" ", piece).split(" ")
+        if len(parts) > 1:
+            return b"".join([self[p.encode()] for p in parts])
+        if piece.isalpha() and max(piece) < "\u0250" and piece.islower():
+            # A word in small Latin letters is as the vocabulary's merges take it.
+            name = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_NAMES)
+            ids = [t.id for t in self.merge(name)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, which so share the pieces they know."""
+    return WordEncoder(path)
 
 
 def write_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int, file_ids: int = 1 << 26) -> DataFrame:
@@ -222,7 +244,7 @@ def write_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int, f
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = filesystem(folder)
         files.create_dir(root, recursive=True)
-        encoder, task, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, task, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         rows = ((None if i is pd.NA else int(i), t) for b in batches
                 for i, t in zip(b["doc_id"].astype("Int64"), b["text"]))
         row = next(rows, None)
