@@ -11,13 +11,12 @@ CHUNK = 400_000
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat"]
 
 
-def repeat_lengths(words: np.ndarray) -> np.ndarray:
-    """For each position, the longest run of words from there that also starts elsewhere.
+def suffix_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array: where each suffix starts, in sorted order, and how many words it shares with the next.
 
-    ``words`` numbers the words from 0 up to its length at most.  The suffix array
+    ``words`` numbers the words from 0 up to its length at most.  The array
     is built by prefix doubling, sorting only suffixes that still tie; the kept
-    ranks of each doubling then give the common prefixes of its neighbours, which
-    bound the intervals of maximal repeats.
+    ranks of each doubling then give the common prefixes of its neighbours.
     """
     n = len(words)
     counts = np.bincount(words, minlength=n)
@@ -41,12 +40,23 @@ def repeat_lengths(words: np.ndarray) -> np.ndarray:
     a, b = suffixes[:-1], suffixes[1:]
     same = levels[0][a] == levels[0][b]
     a, b = a[same], b[same]
-    common = np.zeros(len(a), dtype=np.int64)
+    shared = np.zeros(len(a), dtype=np.int64)
     for k in reversed(range(len(levels))):
-        common += (levels[k][np.minimum(a + common, n)] == levels[k][np.minimum(b + common, n)]) << k
-    longest = np.zeros(n, dtype=np.int64)
-    longest[a] = common
-    longest[b] = np.maximum(longest[b], common)
+        shared += (levels[k][np.minimum(a + shared, n)] == levels[k][np.minimum(b + shared, n)]) << k
+    common = np.zeros(len(same), dtype=np.int64)
+    common[same] = shared
+    return suffixes, common
+
+
+def repeat_lengths(words: np.ndarray) -> np.ndarray:
+    """For each position, the longest run of words from there that also starts elsewhere.
+
+    Neighbours in the suffix array bound the intervals of maximal repeats.
+    """
+    suffixes, common = suffix_order(words)
+    longest = np.zeros(len(words), dtype=np.int64)
+    longest[suffixes[:-1]] = common
+    longest[suffixes[1:]] = np.maximum(longest[suffixes[1:]], common)
     return longest
 
 
