@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from salesfold import schemas
 from salesfold.functions.periods import ALL_HISTORY, day_or_days_ago, inclusive_range, report_period, since
-from salesfold.operators import changes, lifecycle, merge, order_value, pareto, quality, summaries, views
+from salesfold.operators import changes, history, lifecycle, merge, order_value, pareto, quality, summaries, views
 from salesfold.operators.changes import ChangeFeed
 from salesfold.plans import replay
 from salesfold.sources import ddl
 from salesfold.sources import posts as raw_posts
 from salesfold.sources.export import export_report as export, labelled
+from salesfold.sources.files import read_order_files
 from salesfold.sources.store import CLUSTER_BY, Store, conform, read_posts, read_store, read_table, scratch_dir
 from salesfold.streaming import archive
 
@@ -362,10 +363,41 @@ def ingest_order_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``quarantine`` of rejected posts, which change no table.
     """
     store, feed = _feed(spark, tables_dir)
-    out_dir = out_dir or scratch_dir(spark, "ingest")
-    feed.rejected_posts().write.parquet(os.path.join(out_dir, "quarantine.parquet"))
-    replay.commit_store(replay.replay_feed(store, feed), out_dir)
-    return feed.status.select("post_id", "accepted", "reject_pos", "reason")
+    return replay.ingest_feed(store, feed, out_dir or scratch_dir(spark, "ingest"))
+
+
+def load_order_files(spark: SparkSession, tables_dir: str, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load JSON files of orders, one at ``path`` or all in that folder; returns the order headers.
+
+    Each file is one post: it is applied as a whole or rejected.  The four resulting tables are committed
+    together in ``out_dir``, with ``post_outcomes`` and the ``quarantine`` of rejected files.
+    """
+    store = read_store(spark, tables_dir)
+    out_dir = out_dir or scratch_dir(spark, "load")
+    replay.ingest_feed(store, ChangeFeed(read_order_files(spark, path), store.products), out_dir)
+    return replay.read_committed(spark, out_dir).orders
+
+
+def retry_rejected_posts(spark: SparkSession, tables_dir: str, date_format: str = "DD.MM.YYYY",
+                         out_dir: str | None = None) -> DataFrame:
+    """Apply the feed, then its rejected posts again with dates in ``date_format``; returns the order headers.
+
+    Saves the orders of senders that write dates in another way.  A retried post overwrites later changes.
+    The four resulting tables are committed together in ``out_dir``, with the retried posts'
+    ``post_outcomes`` and the ``quarantine`` of those that fail again.
+    """
+    store, feed = _feed(spark, tables_dir)
+    first = replay.commit_store(replay.replay_feed(store, feed), scratch_dir(spark, "before-retry"))
+    store = replay.read_committed(spark, first)
+    out_dir = out_dir or scratch_dir(spark, "retry")
+    replay.ingest_feed(store, ChangeFeed(feed.rejected_posts(), store.products, date_format), out_dir)
+    return replay.read_committed(spark, out_dir).orders
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each order has had through the feed, with its period of validity."""
+    store, feed = _feed(spark, tables_dir)
+    return history.order_history(store.orders, feed.accepted_records)
 
 
 def _replay_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:

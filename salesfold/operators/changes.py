@@ -27,7 +27,8 @@ else its ``id``; the client key is ``client_id``, or the client's name when
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+import re
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +67,17 @@ def _number(v: Column, key: str, dtype: str) -> Column:
     return F.when(~_is_kind(v, key, "OBJECT|ARRAY|BOOLEAN"), F.try_variant_get(v, f"$.{key}", dtype))
 
 
-def _day(v: Column, key: str) -> Column:
+def _day(v: Column, key: str, date_format: str | None = None) -> Column:
+    """A date as ISO text, or in ``date_format`` only, such as ``DD.MM.YYYY``."""
     t = _text(v, key)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    if date_format is None:
+        return F.when(t.rlike(DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    parts = re.split("(YYYY|MM|DD)", date_format)
+    if sorted(parts[1::2]) != ["DD", "MM", "YYYY"]:
+        raise ValueError(f"a date format has DD, MM and YYYY once each: {date_format!r}")
+    pattern = "^" + "".join(rf"(\d{{{len(x)}}})" if i % 2 else re.sub(r"(\W)", r"\\\1", x) for i, x in enumerate(parts)) + r"\z"
+    iso = [F.regexp_extract(t, pattern, parts[1::2].index(x) + 1) for x in ("YYYY", "MM", "DD")]
+    return F.try_to_date(F.concat_ws("-", *iso), "yyyy-MM-dd")
 
 
 def _first_missing(v: Column, keys) -> Column:
@@ -84,8 +93,11 @@ def _line_problem(x: Column) -> Column:
             .when(_number(x, "sum", MONEY).isNull(), F.lit("line sum is null or not a number")))
 
 
-def type_records(records: DataFrame) -> DataFrame:
-    """Typed columns and the first broken rule (``problem``, NULL if none) per record."""
+def type_records(records: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Typed columns and the first broken rule (``problem``, NULL if none) per record.
+
+    ``date_format`` replaces the ISO format of dates, see :class:`ChangeFeed`.
+    """
     rec = F.col("rec")
     confirmed_is_bool = F.coalesce(F.schema_of_variant(_node(rec, "confirmed")) == "BOOLEAN", F.lit(False))
     confirmed = F.when(confirmed_is_bool, F.try_variant_get(rec, "$.confirmed", "boolean"))
@@ -98,7 +110,7 @@ def type_records(records: DataFrame) -> DataFrame:
         _first_missing(rec, RECORD_KEYS).alias("_missing"),
         confirmed_is_bool.alias("_bool"), confirmed.alias("confirmed"), items.alias("items"),
         _text(rec, "id").alias("_id"), order_key.alias("order_id"), client_key.alias("client_id"),
-        _text(rec, "client").alias("client"), _day(rec, "date").alias("date"),
+        _text(rec, "client").alias("client"), _day(rec, "date", date_format).alias("date"),
         _number(rec, "total_sum", MONEY).alias("total_sum"), _text(rec, "price_type").alias("price_type"))
     line_problem = F.try_element_at(
         F.filter(F.transform("items", _line_problem), lambda p: p.isNotNull()), F.lit(1))
@@ -109,7 +121,7 @@ def type_records(records: DataFrame) -> DataFrame:
                .when(conf & (F.size("items") == 0), F.lit("confirmed order has no lines"))
                .when(conf & F.col("_id").isNull(), F.lit("id is null or not text"))
                .when(conf & F.col("client").isNull(), F.lit("client is null or not text"))
-               .when(conf & F.col("date").isNull(), F.lit("date is null or not YYYY-MM-DD"))
+               .when(conf & F.col("date").isNull(), F.lit(f"date is null or not {date_format or 'YYYY-MM-DD'}"))
                .when(conf & F.col("total_sum").isNull(), F.lit("total_sum is null or not a number"))
                .when(conf & F.col("price_type").isNull(), F.lit("price_type is null or not text"))
                .when(conf, line_problem))
@@ -141,15 +153,17 @@ class ChangeFeed:
     """The change feed parsed, typed and validated against a product catalogue.
 
     ``posts`` is the raw feed (``post_id, received_at, body``; repeated deliveries
-    allowed); ``catalog`` the product catalogue the feed is applied to.  The
+    allowed); ``catalog`` the product catalogue the feed is applied to.  With
+    ``date_format``, such as ``DD.MM.YYYY``, dates must be in that format and no other.  The
     typed records and lines, and the per-post status, are written as tables in
     the session's shared checkpoint folder: every downstream table reads them,
     the JSON is parsed once, and a lost executor never sends the job back to
     the raw bodies.
     """
 
-    def __init__(self, posts: DataFrame, catalog: DataFrame):
+    def __init__(self, posts: DataFrame, catalog: DataFrame, date_format: str | None = None):
         self.posts = raw.distinct_posts(posts)
+        self.date_format = date_format
         self.catalog_skus = catalog.select("sku").where(F.col("sku").isNotNull())
 
     @staticmethod
@@ -169,7 +183,7 @@ class ChangeFeed:
             F.posexplode_outer(F.when(F.col("body_status") == raw.BODY_OK, F.col("records")))
             .alias("pos", "rec"))
         # the whole record is not needed once typed; only its lines are exploded later
-        return self._materialize(type_records(exploded).drop("rec"), "feed-records")
+        return self._materialize(type_records(exploded, self.date_format).drop("rec"), "feed-records")
 
     @cached_property
     def records(self) -> DataFrame:

@@ -59,6 +59,19 @@ def commit_store(store: Store, out_dir: str) -> str:
     return out_dir
 
 
+def ingest_feed(store: Store, feed: ChangeFeed, out_dir: str) -> DataFrame:
+    """Apply a feed and commit the resulting tables in ``out_dir``; returns each post's outcome.
+
+    Beside them lie ``post_outcomes`` (``post_id, accepted, reject_pos, reason``) and the
+    ``quarantine`` of rejected posts, as received, which change no table.
+    """
+    outcomes = feed.status.select("post_id", "accepted", "reject_pos", "reason")
+    feed.rejected_posts().write.parquet(os.path.join(out_dir, "quarantine.parquet"))
+    outcomes.write.parquet(os.path.join(out_dir, "post_outcomes.parquet"))
+    commit_store(replay_feed(store, feed), out_dir)
+    return outcomes
+
+
 def mark_committed(spark: SparkSession, out_dir: str) -> None:
     """Declare the version in ``out_dir`` complete."""
     spark.range(1).selectExpr("current_timestamp() AS committed_at").write.parquet(os.path.join(out_dir, COMMIT_MARKER))
