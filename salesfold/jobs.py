@@ -397,7 +397,7 @@ def retry_rejected_posts(spark: SparkSession, tables_dir: str, date_format: str
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state each order has had through the feed, with its period of validity."""
     store, feed = _feed(spark, tables_dir)
-    return history.order_history(store.orders, feed.accepted_records)
+    return history.order_history(store.orders, feed.accepted_records).drop("ended_by")
 
 
 def _replay_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:

@@ -17,7 +17,7 @@ merge reads the stored table once in full — a left join with the per-key
 outcome of the changes keeps, updates or drops every stored row — and once
 more for its key column only, to find the changed keys it lacks (the
 inserts).  The outcomes are one row per changed key and are written before
-the merge, so Spark knows their size and broadcasts them when they are small:
+the merge, as are the changed lines, so Spark knows their size and broadcasts them when they are small:
 the large stored table is then never shuffled.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.operators.changes import post_rank
+from salesfold.sources.store import materialize
 
 
 def _select_changes(records: DataFrame, deletes: bool, upserts: bool) -> DataFrame:
@@ -127,9 +128,9 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
     if not upserts:
         cand = cand.limit(0)
     rank = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("p"), F.col("pos").alias("pos"))
-    changed = cand.groupBy("order_id", "line_no").agg(
+    changed = materialize(cand.groupBy("order_id", "line_no").agg(
         F.max(F.struct(rank.alias("r"), *_LINE_VALUES)).alias("win"),
-        F.min("received_at").alias("first_at"))
+        F.min("received_at").alias("first_at")), "line-changes")
     hit = F.col("win").isNotNull()
     # one pass over the stored lines: dropped when their order was deleted,
     # replaced when the feed sends the same line number, kept otherwise

@@ -23,7 +23,8 @@ from salesfold.sources.store import Store, materialize, read_store, write_store
 COMMIT_MARKER = "_version_committed"
 
 
-def _merge_all(store: Store, recs: DataFrame, lines: DataFrame, replace_lines: bool) -> Store:
+def apply_changes(store: Store, recs: DataFrame, lines: DataFrame, replace_lines: bool = False) -> Store:
+    """The store after accepted change records and their lines, of one post or many."""
     # one row per changed order; both fact merges read it, so it is computed once
     outcomes = materialize(merge.order_outcomes(recs), "order-outcomes")
     return Store(
@@ -36,7 +37,7 @@ def _merge_all(store: Store, recs: DataFrame, lines: DataFrame, replace_lines: b
 
 def replay_feed(store: Store, feed: ChangeFeed, replace_lines: bool = False) -> Store:
     """The store after every accepted post of ``feed``, in arrival order."""
-    return _merge_all(store, feed.accepted_records, feed.accepted_lines, replace_lines)
+    return apply_changes(store, feed.accepted_records, feed.accepted_lines, replace_lines)
 
 
 def apply_post(store: Store, feed: ChangeFeed, post_id: int, replace_lines: bool = False) -> Store:
@@ -45,7 +46,7 @@ def apply_post(store: Store, feed: ChangeFeed, post_id: int, replace_lines: bool
     if accepted == 0:
         raise ValueError(f"post {post_id} is not an accepted post of this feed")
     one = feed.for_post(post_id)
-    return _merge_all(store, one.records, one.lines, replace_lines)
+    return apply_changes(store, one.records, one.lines, replace_lines)
 
 
 def commit_store(store: Store, out_dir: str) -> str:

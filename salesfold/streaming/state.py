@@ -1,6 +1,6 @@
 """Versioned store folders written by a streaming job, one version per micro-batch.
 
-Micro-batch ``n`` reads the latest committed version before ``n`` and writes
+Micro-batch ``n`` reads the committed versions before ``n`` and writes
 version ``n``.  Every attempt at a batch has a folder of its own, which counts
 only once its commit marker is written, after all of its tables; a batch that
 is committed is not applied again.
@@ -43,9 +43,3 @@ def committed_versions(spark: SparkSession, state_dir: str) -> dict[int, str]:
         if name.startswith(VERSION_PREFIX) and exists(spark, os.path.join(state_dir, name, COMMIT_MARKER)):
             out[int(name[len(VERSION_PREFIX):].split("-")[0])] = os.path.join(state_dir, name)
     return dict(sorted(out.items()))
-
-
-def latest_before(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> str | None:
-    """Folder of the newest committed version older than ``batch_id`` (any, when None)."""
-    folders = [folder for v, folder in committed_versions(spark, state_dir).items() if batch_id is None or v < batch_id]
-    return folders[-1] if folders else None

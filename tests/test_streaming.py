@@ -1,13 +1,16 @@
 """Streams over a landing folder: ingest equals the replay, across a restart and repeats."""
 
 import os
+from collections import defaultdict
 
 import pytest
+from feed_model import Model, parse_body
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesfold import jobs
-from salesfold.sources.store import read_posts
+from salesfold.sources.store import read_posts, read_store
 from salesfold.streaming import archive, ingest, state
 
 
@@ -59,6 +62,44 @@ def test_daily_sales_follow_the_stream(spark, sf001, streamed):
     assert _rows(ingest.current_daily_sales(spark, streamed, sf001)) == _rows(want)
 
 
+def test_daily_figures_exist_after_each_post(spark, sf001, streamed):
+    """The changes summed up to any post against the model, a post at a time."""
+    model = Model(sf001)
+    accepted = set(Model(sf001).run().accepted)
+    versions = ingest.versions_before(spark, streamed, sf001)
+    changes = defaultdict(list)
+    for r in versions.changes(spark, ingest.DAILY_CHANGES).collect():
+        changes[r.post_id].append(r)
+    figures = {r.date: (r.order_count, r.daily_total) for r in ingest.daily_figures(read_store(spark, sf001).orders).collect()}
+    for post in model.posts:
+        if post["post_id"] in accepted:
+            model.apply(parse_body(post["body"]), post["received_at"])
+            for r in changes[post["post_id"]]:
+                n, total = figures.get(r.date, (0, 0))
+                figures[r.date] = (n + r.order_count, total + r.daily_total)
+            want = defaultdict(lambda: (0, 0))
+            for o in model.orders.values():
+                n, total = want[o["date"]]
+                want[o["date"]] = (n + 1, total + o["total_sum"])
+            assert {d: x for d, x in figures.items() if x[0]} == want
+    assert len(accepted) > 5
+
+
+def test_a_batch_writes_its_changes_and_sometimes_the_store(spark, sf001, streamed, tmp_path):
+    """Versions hold no stored tables until they are folded in; folding changes no result."""
+    assert all(not os.path.exists(os.path.join(f, "order_headers.parquet")) for f in state.committed_versions(spark, streamed).values())
+    posts = read_posts(spark, sf001).dropDuplicates(["post_id"]).withColumn("n", F.ntile(4).over(Window.orderBy("received_at", "post_id")))
+    folded = str(tmp_path / "state")
+    for n in range(4):
+        ingest.apply_batch(sf001, folded, fold_after=2)(posts.where(F.col("n") == n + 1).drop("n"), n)
+    held = [os.path.exists(os.path.join(f, "order_headers.parquet")) for f in state.committed_versions(spark, folded).values()]
+    assert held == [False, True, False, True]
+    want = ingest.current_store(spark, streamed, sf001).as_dict()
+    for name, df in ingest.current_store(spark, folded, sf001).as_dict().items():
+        assert _rows(df) == _rows(want[name]), name
+    assert _rows(ingest.current_daily_sales(spark, folded, sf001)) == _rows(ingest.current_daily_sales(spark, streamed, sf001))
+
+
 def test_archive_stream_keeps_each_post_once_and_exact(spark, sf001, tmp_path):
     landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "archive", "ckpt"))
     for part in ([1], [2, 2]):
