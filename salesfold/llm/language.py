@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +15,7 @@ from salesfold.llm.tables import sample_per_class
 
 BUCKETS = 1 << 15
 ORDERS = 3
+BATCH_GRAMS = 1 << 20
 UNKNOWN = "und"
 
 
@@ -80,8 +81,9 @@ def train(examples: DataFrame, per_language: int = 2000) -> LanguageModel:
                 if grams is not None:
                     sums[lang] = sums[lang] + grams if lang in sums else grams
                     texts[lang] = texts.get(lang, 0) + 1
-        yield pd.DataFrame({"lang": list(sums), "texts": [texts[k] for k in sums],
-                            "grams": [v.tobytes() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "texts": [texts[k] for k in sums],
+                                "grams": [v.tobytes() for v in sums.values()]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(b, dtype=np.int64) for b in parts["grams"])
@@ -98,17 +100,43 @@ def train(examples: DataFrame, per_language: int = 2000) -> LanguageModel:
                          np.log(texts / texts.sum()))
 
 
-def classify(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    """The text's most likely language and its posterior probability."""
-    grams = gram_counts(text)
-    if grams is None or not model.languages:
-        return UNKNOWN, 0.0
-    seen = np.flatnonzero(grams)
-    # Each letter is part of ORDERS grams, which are no independent evidence.
-    logs = model.priors + grams[seen] @ model.weights[seen] / ORDERS
-    odds = np.exp(logs - logs.max())
-    best = int(odds.argmax())
-    return model.languages[best], float(odds[best] / odds.sum())
+def classify(model: LanguageModel, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+    """Each text's most likely language and its posterior probability.
+
+    The texts' counts form a sparse matrix, which is multiplied with the weights as soon as
+    it holds ``BATCH_GRAMS`` entries.
+    """
+    held: list[tuple[np.ndarray, np.ndarray] | None] = []
+    size = 0
+
+    def score() -> Iterator[tuple[str, float]]:
+        known = [x for x in held if x is not None]
+        if known:
+            seen, counts = (np.concatenate(part) for part in zip(*known))
+            sizes = np.array([len(x[0]) for x in known])
+            # Each letter is part of ORDERS grams, which are no independent evidence.
+            logs = model.priors + np.add.reduceat(counts[:, None] * model.weights[seen], np.cumsum(sizes) - sizes) / ORDERS
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            best = iter(zip(odds.argmax(axis=1).tolist(), (odds.max(axis=1) / odds.sum(axis=1)).tolist()))
+        for x in held:
+            if x is None:
+                yield UNKNOWN, 0.0
+            else:
+                language, share = next(best)
+                yield model.languages[language], share
+
+    for text in texts:
+        grams = gram_counts(text) if model.languages else None
+        if grams is None:
+            held.append(None)
+            continue
+        seen = np.flatnonzero(grams)
+        held.append((seen, grams[seen].astype(np.float64)))
+        size += len(seen)
+        if size > BATCH_GRAMS:
+            yield from score()
+            held, size = [], 0
+    yield from score()
 
 
 def predictor(docs: DataFrame, model: LanguageModel):
@@ -118,7 +146,7 @@ def predictor(docs: DataFrame, model: LanguageModel):
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([classify(shared.value, t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame(classify(shared.value, texts), columns=["lang_pred", "score"])
 
     return predict
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salesfold.llm.tables import SPACE, WORD
+from salesfold.llm.tables import WORD
 
 CELLS = 4096
 
@@ -101,16 +101,8 @@ def _small(spark, rows: list[tuple], schema: str) -> DataFrame:
 def repeat_documents(mix: DataFrame, columns: list[str]) -> DataFrame:
     """The mix itself: each document of :func:`mix_sources` as often as it is taken.
 
-    A document taken in part adds a row with its first words, single-spaced.
-    Documents without words hold nothing to take and go.
+    A document taken in part, one per source at most but for its copies, is taken whole if that is at least half
+    of it, else not at all: texts are never cut.  Documents without words hold nothing to take and go.
     """
-    words = F.split(F.ltrim(F.regexp_replace("text", SPACE, " ")), " ")
-    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") % F.col("size")).cast("int")
-    copies = F.filter(F.concat(F.array_repeat(F.lit(-1), whole), F.array(rest)), lambda n: n != 0)
-    rows = mix.where("taken > 0").withColumn("_n", F.explode(copies))
-    text = F.when(F.col("_n") < 0, F.col("text")).otherwise(F.array_join(F.slice(words, 1, F.abs("_n")), " "))
-    rows = rows.withColumn("text", text)
-    if "n_chars" in columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(mix.schema["n_chars"].dataType))
-    return rows.select(*columns)
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return (mix.where("taken > 0").withColumn("_n", F.explode(F.array_repeat(F.lit(0), times))).select(*columns))

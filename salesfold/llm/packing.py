@@ -12,6 +12,7 @@ import json
 import zlib
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from salesfold.sources.store import materialize
 
@@ -46,6 +48,26 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Token ids of whole texts: by the faster encoder, or by ``tokenizers`` where its pattern needs too much memory.
+
+    That happens with a million spaces or line breaks on end.  Both give the same ids.
+    """
+
+    def __init__(self, path: str):
+        self.fast, self.path = load_encoding(path), path
+
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.thorough.encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """The pieces of every document: its token ids and an end mark (0), cut only above ``capacity``.
 
@@ -53,11 +75,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, task, seen = load_encoding(tokenizer), TaskContext.get().partitionId(), Counter()
+        encode, task, seen = TextEncoder(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), 0], dtype="<u4")
+                ids = np.array([*encode(text or ""), 0], dtype="<u4")
                 n = len(ids)
                 starts = range((n % capacity or capacity) - capacity, n, capacity)
                 for piece, at in enumerate(starts):

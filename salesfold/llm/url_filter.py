@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from salesfold.llm.tables import sample_per_class
 
-FEATURES = ["url_length", "host_length", "host_labels", "host_hyphens", "path_depth", "digit_ratio",
+FEATURES = ["url_length", "host_length", "host_labels", "path_depth", "digit_ratio",
             "host_entropy", "parameters", "suffix_urls", "suffix_length", "suffix_blocked"]
 
+UNCLEAR_WEIGHT = 0.1
+
 
 class Rule(NamedTuple):
     """Block or allow a host with its subdomains, where the path starts with ``path``."""
@@ -48,7 +50,7 @@ def rule_of(rules: list[Rule], value: str) -> Column:
 def label_hosts(unwanted: list[str], ordinary: list[str]) -> Column:
     """1 where ``host`` has a pattern of ``unwanted``, else 0 where it has one of ``ordinary``, else null.
 
-    A host with neither is unclear: to call it clean would teach that unwanted sites of other names are clean.
+    A host with neither is unclear: to call it clean for sure would teach that unwanted sites of other names are clean.
     """
     return (F.when(F.regexp_like("host", F.lit("|".join(unwanted))), 1)
             .when(F.regexp_like("host", F.lit("|".join(ordinary))), 0))
@@ -71,7 +73,6 @@ def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         "suffix": F.substring_index("host", ".", -1),
         "url_length": F.length(url) - F.length("host") + F.length(site), "host_length": F.length(site),
         "host_labels": F.size(F.split(site, r"\.")),
-        "host_hyphens": F.regexp_count(site, F.lit("-")),
         "path_depth": F.regexp_count("path", F.lit("/[^/]")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
         "host_entropy": bits,
@@ -91,25 +92,29 @@ def suffix_statistics(pages: DataFrame, blocked: Column) -> DataFrame:
 
 
 def train(labelled: DataFrame, suffixes: DataFrame, per_class: int = 10000) -> PipelineModel | None:
-    """Boosted trees from ``labelled`` (url, host, path, blocked 0/1); None if only one label occurs.
+    """Boosted trees from ``labelled`` (url, host, path, blocked 0/1 or null); None if only one label occurs.
 
-    At most about ``per_class`` urls of each label are used, drawn by a hash of the url.
+    Most urls without a label are ordinary: each teaches so with a weight of ``UNCLEAR_WEIGHT``, so that
+    unwanted ones among them do not outweigh labelled ones like them.
+    At most about ``per_class`` urls of each label, and without one, are used, drawn by a hash of the url.
     """
-    rows = sample_per_class(labelled.where("blocked is not null"), "blocked", ["url"], per_class)
-    if rows.select("blocked").distinct().count() < 2:
+    kinds = labelled.withColumn("kind", F.coalesce("blocked", F.lit(-1)))
+    rows = sample_per_class(kinds, "kind", ["url"], per_class)
+    if rows.where("kind >= 0").select("kind").distinct().count() < 2:
         return None
-    rows = lexical_features(rows, suffixes).select(*FEATURES, F.col("blocked").cast("double").alias("label"))
-    trees = GBTClassifier(maxDepth=4, maxIter=20, stepSize=0.2, seed=7, featuresCol="features", labelCol="label")
+    rows = lexical_features(rows, suffixes).select(
+        *FEATURES, (F.col("kind") == 1).cast("double").alias("label"),
+        F.when(F.col("kind") < 0, UNCLEAR_WEIGHT).otherwise(1.0).alias("weight"))
+    trees = GBTClassifier(maxDepth=4, maxIter=20, stepSize=0.2, seed=7, featuresCol="features", labelCol="label",
+                          weightCol="weight", minWeightFractionPerNode=0.02)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(rows)
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, suffixes: DataFrame,
-               blocked: Column | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, suffixes: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row of ``pages`` (page_id, url).
 
-    The longest rule that fits decides; else hosts whose label ``blocked`` is 1 are
-    blocked, and the trees judge the others.  Without a model, and for urls without a
-    host, what neither covers is allowed.  Repeated rows are each judged.
+    The longest rule that fits decides, else the trees.  Without a model, and for urls without a
+    host, what no rule covers is allowed.  Repeated rows are each judged.
     """
     rows = with_place(pages.select("page_id", "url")).withColumns(
         {"rule": rule_of(rules, "text"), "decided": rule_of(rules, "verdict")})
@@ -118,6 +123,4 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None,
     else:
         rows = model.transform(lexical_features(rows, suffixes))
         guess = F.when((F.col("prediction") == 1) & (F.col("host") != ""), "block").otherwise("allow")
-    if blocked is not None:
-        guess = F.when(blocked == 1, "block").otherwise(guess)
     return rows.select("page_id", "host", "path", "rule", F.coalesce("decided", guess).alias("verdict"))

@@ -188,7 +188,7 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(60)]
     texts[1] = texts[0]
     rows = sorted(fingerprints.compare_with_edits(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect())
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)).collect())
     errors = []
     for i, r in enumerate(rows):
         following, half = texts[(i + 1) % len(texts)], len(texts[i]) // 2
@@ -198,7 +198,7 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
             a, b = Counter(texts[i].split()), Counter(other.split())
             errors.append(near - sum((a & b).values()) / sum((a | b).values()))
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1
-    assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.12
+    assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.08
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
@@ -233,8 +233,10 @@ def test_mix_meets_its_targets(docs, texts):
     assert abs(sum(g[0].target for g in by_source.values()) - min(1.5, 2) * total) < 1
     repeated = mixing.repeat_documents(mixing.mix_sources(docs), docs.columns)
     assert repeated.columns == docs.columns
-    n = repeated.select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
-    assert n == sum(r.taken for r in rows)
+    times = Counter()
+    for r in rows:
+        times[r.text] += int(r.taken / r["size"] + 0.5) if r["size"] else 0
+    assert Counter(r.text for r in repeated.collect()) == +times  # whole texts, to the nearest number of copies
 
 
 def test_water_filling_shares_the_excess():
@@ -253,6 +255,24 @@ def test_languages_of_held_out_texts(spark):
     assert got == {i: k for i, _, k in rows[60:]} | {200: "und", 201: "und"}
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "ab", "x"), (2, None, "y")]])
+def test_few_texts_teach_few_languages(spark, tmp_path, rows):
+    """Read from files, so that tasks that learn nothing do run."""
+    schema = "doc_id bigint, text string, lang string"
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    got = language.identify(texts, language.train(texts)).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in got) == [(i, "x" if t else "und") for i, t, _ in rows]
+
+
+def test_long_blanks_are_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + "\n" * 1_200_000 + "b"
+    rows = packing.pack_documents(spark.createDataFrame([(1, text), (2, "a b")], "doc_id bigint, text string"), path).collect()
+    n = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    assert sum(r.length for r in rows if r.doc_id == 1) == n + 1
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Made-up texts, a fifth of them with one of a few made-up insults."""
@@ -326,7 +346,8 @@ def test_url_rules_and_trees(spark):
 def test_unwanted_hosts_outside_the_list_are_found(spark, tmp_path, monkeypatch):
     """Sites whose words are held out of training are blocked for their likeness to listed ones."""
     rng = random.Random(10)
-    unwanted = ["best-casino-win", "cheap-pills-now", "free-poker-chips", "my-spam-farm"]  # made up for the test
+    unwanted = ["best-casino-win", "free-poker-chips", "casino-jackpots", "poker-club-online", "big-casino-club",
+                "casino-royal-win", "live-poker-room", "cheap-pills-now", "great-spam-farm"]  # made up for the test
     plain = ["blog." + words(rng, 1) for _ in range(20)] + [words(rng, 1) for _ in range(20)]
     hosts = {h: "block" for h in unwanted} | {h: "allow" for h in plain}
     urls = [(i, f"http://{h}.example.com/{i}") for i, h in enumerate(list(hosts) * 10)]
