@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from salesfold import schemas
 from salesfold.functions.periods import ALL_HISTORY, day_or_days_ago, inclusive_range, report_period, since
-from salesfold.operators import changes, history, lifecycle, merge, order_value, pareto, quality, summaries, views
+from salesfold.operators import changes, history, lifecycle, merge, order_value, pareto, quality, restated, summaries, views
 from salesfold.operators.changes import ChangeFeed
 from salesfold.plans import replay
 from salesfold.sources import ddl
 from salesfold.sources import posts as raw_posts
 from salesfold.sources.export import export_report as export, labelled
 from salesfold.sources.files import read_order_files
-from salesfold.sources.store import CLUSTER_BY, Store, conform, read_posts, read_store, read_table, scratch_dir
+from salesfold.sources.store import CLUSTER_BY, Store, conform, materialize, read_posts, read_store, read_table, scratch_dir
 from salesfold.streaming import archive
 
 
@@ -400,6 +400,23 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.order_history(store.orders, feed.accepted_records).drop("ended_by")
 
 
+def refresh_monthly_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the monthly client sales up to date after the feed; returns every restated figure, before and after.
+
+    Only orders that the feed names are counted again.  The new ``monthly_sales`` table is written to
+    ``out_dir`` beside the four tables after the feed.
+    """
+    store, feed = _feed(spark, tables_dir)
+    out_dir = out_dir or scratch_dir(spark, "monthly")
+    after = replay.read_committed(spark, replay.commit_store(replay.replay_feed(store, feed), out_dir))
+    before = materialize(restated.monthly_sales(store.orders, store.clients), "monthly-sales")
+    changed = materialize(feed.accepted_records.select("order_id").distinct(), "changed-orders")
+    path = os.path.join(out_dir, "monthly_sales.parquet")
+    restated.refresh_monthly_sales(before, *[orders.join(changed, "order_id", "left_semi") for orders in (store.orders, after.orders)],
+                                   after.clients).write.parquet(path)
+    return restated.restated_figures(before, spark.read.parquet(path))
+
+
 def _replay_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
     """Apply the whole feed and write only table ``name``; returns it as read back."""
     store, feed = _feed(spark, tables_dir)
