@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesfold.llm.tables import SPACE
-from salesfold.sources.store import materialize
 
 SAMPLES = 64
+BUCKET_CHARS = 1_500_000
+MOST_BUCKETS = 256 ** 2
 STEPS = 1 << 21
 
 
@@ -64,28 +65,44 @@ def _as_text(samples: Column) -> Column:
     return F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
 
 
+def _place(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted ``cuts`` are not above ``value``, by a look at every nth and then at the n after it."""
+    step = int(len(cuts) ** 0.5) + 1
+
+    def reached(some: Column) -> Column:
+        return F.size(F.filter(some, lambda c: c <= value))
+
+    block = F.greatest(reached(F.lit(cuts[::step]).cast("array<bigint>")) - 1, F.lit(0)) * step
+    return block + reached(F.slice(F.lit(cuts).cast("array<bigint>"), block + 1, F.lit(step)))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``bucket, nth, doc_id, text, next_text`` of every document, and each bucket's successor as a guest.
 
-    Documents are in the order of doc_id, nulls first, then of a hash of their text; the first follows the
-    last.  Spark's ranges of ids are buckets; the first document of the next bucket joins each as a
-    guest, so that no order over the whole table is needed.
+    Documents are in the order of doc_id, then of a hash of their text; the first follows the
+    last.  Ranges of ids are buckets; the first document of the next bucket joins each as a
+    guest, so that no order over the whole table is needed.  There are at most ``MOST_BUCKETS``
+    of them, whose borders and least documents pass through the driver.
     """
-    order = ["doc_id", "tie"]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    rows = materialize(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()), "ranges")
-    # One row per bucket: its least document, and the bucket before it, which for the first is the last.
-    heads = rows.groupBy("bucket").agg(F.min(F.struct(*order)).alias("h"))
-    buckets = Window.orderBy("bucket")
-    every = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hosts = heads.select("bucket", "h", F.coalesce(F.lag("bucket").over(buckets), F.last("bucket").over(every)).alias("host"))
-    visiting = (rows.alias("r").join(F.broadcast(hosts.alias("o")), (F.col("r.bucket") == F.col("o.bucket"))
-                                     & F.col("doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("tie") == F.col("h.tie")))
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = min(chars // BUCKET_CHARS + 1, MOST_BUCKETS)
+    cuts = rows.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets)] or [0.5], 100_000)).first()[0]
+    cuts = sorted(set(cuts or [])) if buckets > 1 else []
+    bucket = _place(cuts, F.col("doc_id")) if cuts else F.lit(0)
+    rows = rows.withColumn("bucket", F.when(F.col("doc_id").isNull(), -1).otherwise(bucket))
+    # One row per bucket comes to the driver: its least document.
+    heads = sorted(tuple(r) for r in rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "tie")).alias("h"))
+                   .select("bucket", "h.doc_id", "h.tie").collect())
+    guests = [(before[0], head[1], head[2]) for before, head in zip(heads[-1:] + heads[:-1], heads)]
+    hosts = F.broadcast(docs.sparkSession.createDataFrame(guests, "host int, id bigint, of bigint"))
+    visiting = (rows.join(hosts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("of")))
                 .select(F.col("host").alias("bucket"), "doc_id", "text", "tie", F.lit(True).alias("guest")))
-    inside = Window.partitionBy("bucket").orderBy("guest", *order)
+    order = Window.partitionBy("bucket").orderBy("guest", "doc_id", "tie")
     return (rows.select("bucket", "doc_id", "text", "tie", F.lit(False).alias("guest")).unionByName(visiting)
-            .select("bucket", F.row_number().over(inside).alias("nth"), "guest", "doc_id", "text",
-                    F.lead("text").over(inside).alias("next_text")))
+            .repartition(buckets, "bucket")
+            .select("bucket", F.row_number().over(order).alias("nth"), "guest", "doc_id", "text",
+                    F.lead("text").over(order).alias("next_text")))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

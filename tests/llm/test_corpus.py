@@ -201,6 +201,14 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.08
 
 
+def test_a_value_finds_its_place_among_cuts(spark):
+    rng = random.Random(13)
+    for n in (1, 2, 5, 16, 77):
+        cuts = sorted(rng.sample(range(200), n))
+        rows = spark.range(-2, 203).select("id", fingerprints._place(cuts, F.col("id")).alias("place")).collect()
+        assert all(r.place == sum(c <= r.id for c in cuts) for r in rows)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(i, f"http://a.test/{i}", "<p>" + str(i % 50) * 300) for i in range(400)]
     rows += [(None, None, None), (900, "x y\r\n", ""), (901, None, "café\r\n\r\n" * 4)]
