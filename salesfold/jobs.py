@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from salesfold import schemas
 from salesfold.functions.periods import ALL_HISTORY, day_or_days_ago, inclusive_range, report_period, since
-from salesfold.operators import changes, history, lifecycle, merge, order_value, pareto, quality, restated, summaries, views
+from salesfold.operators import activity, changes, history, lifecycle, merge, order_value, pareto, quality, restated
+from salesfold.operators import summaries, views
 from salesfold.operators.changes import ChangeFeed
 from salesfold.plans import replay
 from salesfold.sources import ddl
@@ -225,6 +226,18 @@ def daily_sales(spark: SparkSession, tables_dir: str, date_from=None, date_to=No
     return summaries.daily_sales(store.orders, inclusive_range(first, last))
 
 
+def trailing_active_clients(spark: SparkSession, tables_dir: str, period_days: int = 30,
+                            out_dir: str | None = None) -> DataFrame:
+    """Clients who ordered in the days up to each date, estimated from daily summaries.
+
+    The summaries are written to ``out_dir`` as ``daily_clients``; they answer any other period too.
+    """
+    store = read_store(spark, tables_dir)
+    path = os.path.join(out_dir or scratch_dir(spark, "activity"), "daily_clients.parquet")
+    activity.daily_summaries(store.orders, store.clients).write.parquet(path)
+    return activity.trailing_active_clients(spark.read.parquet(path), period_days)
+
+
 def declined_goods(spark: SparkSession, tables_dir: str, as_of=None, period_days=None,
                    date_from=None, date_to=None) -> DataFrame:
     """Items that earned less in a period (default: the latest 30 days) than in the one before."""
