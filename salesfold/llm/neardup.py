@@ -10,6 +10,7 @@ those of all links among candidates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ HASHES = BANDS * ROWS
 WORDS_KNOWN = 500_000
 PIVOT_TURNS = 2
 PARITY_BITS = 1024
+#: Classes of a band that one cell of the last turn compares with as many others.
+PER_CELL = 256
 
 _RANDOM = np.random.Generator(np.random.PCG64(2024))
 FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -171,10 +174,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``band, id, component`` of bands whose classes lie in more than one component."""
+    """``band, id, component, crowd`` of bands whose ``crowd`` classes lie in more than one component."""
     members = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band"))
+    split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("crowd"))
+             .where("low < high").select("band", "crowd"))
     return members.join(split, "band")
 
 
@@ -190,16 +194,38 @@ def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
             .select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
 
 
-def _near_pairs(pairs: DataFrame | None, members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _dealt(known: DataFrame, percent: int, per_cell: int) -> tuple[DataFrame, DataFrame]:
+    """The classes of each band as two sides that meet in cells (``band, level, row, col``).
+
+    Linked sets differ in size by one level at most.  The first side stands at its own
+    level, the second also at the next one.  A crowded band is cut into blocks of about
+    ``per_cell`` classes, and every pair of blocks is a cell, so each pair of classes that
+    may be linked by size meets in one cell: of different levels once, of one level twice
+    (either way round).
+    """
+    step = math.log(100 / percent) + 1e-9  # a little wider, against rounding at the borders
+    blocks = F.ceil(F.col("crowd") / per_cell)
+    own, every = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+    known = known.withColumn("own_level", F.floor(F.log(F.col("n").cast("double")) / step))
+    first = known.select("*", F.col("own_level").alias("level"), own.alias("row"), every.alias("col"))
+    second = (known.select("*", own.alias("col"), every.alias("row"))
+              .select("*", F.explode(F.array("own_level", F.col("own_level") + 1)).alias("level")))
+    return first, second
+
+
+def _near_pairs(pairs: DataFrame | None, members: DataFrame, nodes: DataFrame, percent: int,
+                per_cell: int = PER_CELL) -> DataFrame:
     """Those of ``pairs``, or of all pairs across components within a band, that may be links."""
     may_link = _may_link("x", "y", percent)
     if pairs is not None:
         return (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id"))
                 .join(nodes.alias("y"), (F.col("b") == F.col("y.id")) & may_link).select("a", "b"))
-    known = members.join(nodes, "id")
-    return (known.alias("x").join(known.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
-                                  & (F.col("x.component") != F.col("y.component")) & may_link)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    first, second = _dealt(members.join(nodes, "id"), percent, per_cell)
+    same_cell = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "level", "row", "col")]
+    once = (F.col("x.own_level") > F.col("y.own_level")) | (F.col("x.id") > F.col("y.id"))
+    return (first.alias("x").join(second.alias("y"), [*same_cell, once & (F.col("x.component") != F.col("y.component"))
+                                                      & may_link])
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

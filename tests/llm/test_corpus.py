@@ -68,6 +68,19 @@ def test_one_of_each_group_stays(docs, texts):
     assert sorted(kept, key=str) == sorted({g for _, g in linked_groups(texts, 5).values()} | {None}, key=str)
 
 
+def test_crowded_bands_are_compared_in_cells(spark):
+    sizes = [1, 1, 2, *range(3, 40), *[100] * 12, 124, 125, 126, 156, 157]
+    nodes = spark.createDataFrame([(i, n, [0] * 5, [0] * 16) for i, n in enumerate(sizes)],
+                                  "id bigint, n bigint, bits array<bigint>, parity array<bigint>")
+    members = spark.createDataFrame([(b, i, i // 2, len(sizes)) for b in (1, 2) for i in range(len(sizes))],
+                                    "band bigint, id bigint, component bigint, crowd bigint")
+    close = {(i, j) for i, a in enumerate(sizes) for j, b in enumerate(sizes[:i])
+             if i // 2 != j // 2 and 100 * min(a, b) >= 80 * max(a, b)}
+    for per_cell in (5, 1000):
+        pairs = [tuple(r) for r in neardup._near_pairs(None, members, nodes, 80, per_cell).collect()]
+        assert set(pairs) == close and len(pairs) == len(close)
+
+
 def test_parities_differ_no_more_than_the_sets():
     random = np.random.default_rng(5)
     for size, changed in [(1, 0), (20, 3), (500, 60), (5000, 1500)]:
