@@ -67,7 +67,7 @@ def orders_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime revenue and distinct orders per client name."""
-    return pareto.revenue_by_client(views.order_view(read_store(spark, tables_dir)))
+    return pareto.revenue_by_client(read_store(spark, tables_dir))
 
 
 def revenue_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def revenue_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_client_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Revenue per client name with a sketch-based distinct order count."""
-    return pareto.revenue_by_client_approx(views.order_view(read_store(spark, tables_dir)), rsd)
+    return pareto.revenue_by_client_approx(read_store(spark, tables_dir), rsd=rsd)
 
 
 def revenue_by_item_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

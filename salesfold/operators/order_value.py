@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesfold.functions import sqltext
 from salesfold.functions.periods import ALL_HISTORY, DayRange, month_start
 from salesfold.functions.rounding import half_even_ratio
-from salesfold.operators.views import order_view, orders_per_client_id
+from salesfold.operators.views import orders_per_client_id
 from salesfold.sources.store import Store
 
 DIMENSIONS = ("overall", "client", "month", "client_month")
@@ -26,9 +26,10 @@ def _avg(revenue: str = "revenue", orders: str = "orders") -> F.Column:
 
 def average_check_overall(store: Store, period: DayRange = ALL_HISTORY) -> DataFrame:
     """One row ``dimension, avg_check, orders, revenue``; NULL mean and 0 revenue when empty."""
-    agg = order_view(store, period).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum("total_sum"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+    measures = [F.count("order_id").alias("orders"), F.sum("total_sum").alias("revenue")]
+    agg = orders_per_client_id(store, period, measures, []).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
     return agg.select(F.lit("overall").alias("dimension"), _avg().alias("avg_check"),
                       "orders", "revenue")
 

@@ -13,25 +13,31 @@ rest C.  Two ways to form the running share are offered:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.functions import sqltext
 from salesfold.functions.classes import abc_category
-from salesfold.functions.periods import DayRange
+from salesfold.functions.periods import ALL_HISTORY, DayRange
 from salesfold.functions.rounding import half_even_ratio, percent_half_even
 from salesfold.functions.running import ranked_running_sums
-from salesfold.operators.views import line_view, order_view
+from salesfold.operators.views import line_view, orders_per_client_id
 from salesfold.sources.store import Store, materialize
 
 SHARE = "decimal(10,2)"
+REVENUE = "decimal(24,2)"
 
 
-def revenue_by_client(orders: DataFrame) -> DataFrame:
-    """``client, total_revenue, orders_count`` from the order view."""
-    return orders.groupBy("client").agg(
-        F.sum("total_sum").alias("total_revenue"),
-        F.count_distinct("order_id").alias("orders_count"))
+def revenue_by_client(store: Store, period: DayRange = ALL_HISTORY) -> DataFrame:
+    """``client, total_revenue, orders_count`` of the orders in ``period``.
+
+    Order ids are unique, so counts per client id add up to those per name.
+    """
+    measures = [F.sum("total_sum").alias("revenue"), F.count("order_id").alias("orders")]
+    return orders_per_client_id(store, period, measures, []).groupBy("client").agg(
+        F.sum("revenue").cast(REVENUE).alias("total_revenue"), F.sum("orders").alias("orders_count"))
 
 
 def revenue_by_item(lines: DataFrame) -> DataFrame:
@@ -41,18 +47,28 @@ def revenue_by_item(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders_count"))
 
 
-def revenue_by_client_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`revenue_by_client` with a HyperLogLog++ order count (relative error ``rsd``)."""
-    return orders.groupBy("client").agg(
-        F.sum("total_sum").alias("total_revenue"),
-        F.approx_count_distinct("order_id", rsd).alias("orders_count"))
+def registers_log2(rsd: float) -> int:
+    """The size of a HyperLogLog sketch whose relative standard error is ``rsd`` or less, as a power of two."""
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
+def revenue_by_client_approx(store: Store, period: DayRange = ALL_HISTORY, rsd: float = 0.01) -> DataFrame:
+    """As :func:`revenue_by_client`, orders counted by sketches (relative standard error ``rsd``).
+
+    An order that stands in several rows counts once.
+    """
+    measures = [F.sum("total_sum").alias("revenue"),
+                F.hll_sketch_agg("order_id", registers_log2(rsd)).alias("orders")]
+    return orders_per_client_id(store, period, measures, []).groupBy("client").agg(
+        F.sum("revenue").cast(REVENUE).alias("total_revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders_count"))
 
 
 def revenue_by_item_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`revenue_by_item` with a HyperLogLog++ order count (relative error ``rsd``)."""
+    """As :func:`revenue_by_item`, orders counted by sketches (relative standard error ``rsd``)."""
     return lines.groupBy("item").agg(
         F.sum("line_total").alias("total_revenue"),
-        F.approx_count_distinct("order_id", rsd).alias("orders_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", registers_log2(rsd))).alias("orders_count"))
 
 
 def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded") -> DataFrame:
@@ -85,7 +101,7 @@ def abc_classes(revenue: DataFrame, key: str, cumulative: str = "rounded") -> Da
 def abc_clients(store: Store, period: DayRange, cumulative: str = "rounded") -> DataFrame:
     """Clients by order revenue in ``period``: ``client, total_revenue, orders_count,
     revenue_share, cumulative_share, abc_category, avg_order_value``, highest revenue first."""
-    rev = revenue_by_client(order_view(store, period))
+    rev = revenue_by_client(store, period)
     out = abc_classes(rev, "client", cumulative).withColumn(
         "avg_order_value",
         half_even_ratio(F.col("total_revenue"), F.col("orders_count")).cast("decimal(24,2)"))

@@ -68,9 +68,14 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _orphans(child: DataFrame, table: str, ref: str, parent: DataFrame, key: str, rule: str) -> DataFrame:
+    """Rows of ``child`` whose ``ref`` the parent lacks.
+
+    The missing keys are found among the distinct ones, so a key that very many
+    rows share is looked up once.
+    """
     parent_keys = parent.select(F.col(key).alias(ref)).where(F.col(ref).isNotNull())
-    missing = child.where(F.col(ref).isNotNull()).join(parent_keys, ref, "left_anti")
-    return _violations(missing, table, rule, F.lit(True))
+    missing = child.select(ref).where(F.col(ref).isNotNull()).distinct().join(parent_keys, ref, "left_anti")
+    return _violations(child.join(missing, ref, "left_semi"), table, rule, F.lit(True))
 
 
 @F.pandas_udf(T.StringType())

@@ -29,10 +29,16 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def archive_posts(posts: DataFrame, archive_dir: str) -> None:
-    """Archive each distinct post that ``archive_dir`` does not hold yet (batch)."""
+    """Archive each distinct post that ``archive_dir`` does not hold yet (batch).
+
+    A post delivered again keeps its time of receipt, so only the folders of the new
+    posts' receipt days are read; the list of days is broadcast when it is small.
+    """
     rows = archive_rows(posts)
     if path_exists(posts.sparkSession, archive_dir):
-        held = read_archive(posts.sparkSession, archive_dir).select("post_id")
+        days = rows.select("received_date").distinct()
+        held = (read_archive(posts.sparkSession, archive_dir).join(days, "received_date", "left_semi")
+                .select("post_id"))
         rows = rows.join(held, "post_id", "left_anti")
     (rows.write.mode("append").partitionBy("received_date")
      .option("timestampFormat", TIMESTAMP_FORMAT).json(archive_dir))

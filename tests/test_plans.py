@@ -3,7 +3,7 @@
 from salesfold import jobs
 from salesfold.functions.periods import report_period
 from salesfold.jobs import latest_as_of
-from salesfold.operators import pareto, views
+from salesfold.operators import pareto
 from salesfold.sources.store import read_store
 
 
@@ -14,7 +14,7 @@ def _plan(df):
 def test_period_filter_is_pushed_to_the_scan(spark, sf001):
     store = read_store(spark, sf001)
     period = report_period(latest_as_of(store), 30)
-    plan = _plan(pareto.revenue_by_client(views.order_view(store, period)))
+    plan = _plan(pareto.revenue_by_client(store, period))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan.replace("*", "")
 
 
@@ -25,7 +25,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 def test_client_reports_aggregate_before_they_join_names(spark, sf001):
     for job in (jobs.average_check_client, jobs.average_check_month, jobs.client_first_purchase,
-                jobs.inactive_clients):
+                jobs.inactive_clients, jobs.revenue_by_client, jobs.average_check_overall):
         below_join = _plan(job(spark, sf001)).split("HashJoin", 1)[-1]
         assert "HashAggregate(keys=[client_id#" in below_join or "SortAggregate(key=[client_id#" in below_join
 
