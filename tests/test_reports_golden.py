@@ -162,3 +162,28 @@ def test_samples_differ_without_a_seed(spark, sf001):
     from salesfold import jobs
     draws = {tuple(sorted(r.order_id for r in jobs.sample_orders(spark, sf001).collect())) for _ in range(3)}
     assert len(draws) > 1
+
+
+def test_purchase_frequency(store):
+    assert sorted(rows(lifecycle.purchase_frequency(store, QUARTER))) == [
+        ("Alder", 2, dt.date(2024, 1, 1), dt.date(2024, 3, 31), D("90.00")),
+        ("Birch", 2, dt.date(2024, 1, 31), dt.date(2024, 1, 31), D("0.00")),
+        ("Cedar", 1, dt.date(2024, 3, 1), dt.date(2024, 3, 1), None),
+        ("Dune", 1, dt.date(2024, 3, 2), dt.date(2024, 3, 2), None),
+    ]
+    assert {r.client for r in lifecycle.purchase_frequency(store, QUARTER, min_orders=2).collect()} == {"Alder", "Birch"}
+
+
+def test_client_retention(store):
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    assert sorted(rows(lifecycle.client_retention(store))) == [
+        (january, 0, 2, 2, D("100.00"), D("450.00")),
+        (january, 2, 2, 1, D("50.00"), D("500.00")),
+        (march, 0, 2, 2, D("100.00"), D("50.00")),
+    ]
+
+
+def test_declined_goods(store):
+    """The 31 days of March against the 31 before them: only the item sold on 31 January earned less."""
+    march = inclusive_range("2024-03-01", "2024-03-31")
+    assert rows(summaries.declined_goods(store, march)) == [("Lime", D("150.00"), D("0.00"), D("-150.00"))]

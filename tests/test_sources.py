@@ -1,5 +1,6 @@
 """JDBC, table creation, exports and report parameters."""
 
+import dataclasses
 import datetime as dt
 import uuid
 
@@ -36,6 +37,34 @@ def test_jdbc_round_trip_with_pushed_date_filter(spark):
     assert "GreaterThanOrEqual(date" in plan
 
 
+@pytest.mark.parametrize("start_date", [None, dt.date(2024, 3, 1)])
+def test_jdbc_reads_every_table_in_ranges(spark, start_date):
+    """Every row comes back once, also lines without a header and keys with quotes (made up for the test)."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    st = golden.store(spark)
+    quoted = F.when(F.col("client_id") == "c3", "c'3").otherwise(F.col("client_id"))
+    orphan = st.lines.limit(1).withColumn("order_id", F.lit("zz"))
+    st = dataclasses.replace(st, clients=st.clients.withColumn("client_id", quoted), lines=st.lines.union(orphan))
+    for name, df in st.as_dict().items():
+        df.write.option("createTableColumnTypes", KEY_TEXT[name]).jdbc(url, name, mode="overwrite", properties=DERBY)
+    back = read_store_jdbc(spark, url, start_date=start_date, properties=DERBY, num_partitions=3)
+    for name, df in back.as_dict().items():
+        assert df.rdd.getNumPartitions() == 3, name
+    for name in ("clients", "products"):
+        assert sorted(getattr(back, name).collect(), key=str) == sorted(getattr(st, name).collect(), key=str)
+    lines = [(r.order_id, r.line_no) for r in st.lines.collect() if not start_date or r.order_id in ("o2", "o5", "o6")]
+    assert sorted((r.order_id, r.line_no) for r in back.lines.collect()) == sorted(lines)
+
+
+def test_jdbc_reads_empty_tables_in_ranges(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    for name, df in golden.store(spark).as_dict().items():
+        df.where("false").write.option("createTableColumnTypes", KEY_TEXT[name]).jdbc(
+            url, name, mode="overwrite", properties=DERBY)
+    back = read_store_jdbc(spark, url, properties=DERBY, num_partitions=3)
+    assert all(df.isEmpty() for df in back.as_dict().values())
+
+
 def test_create_missing_tables_and_describe(spark, tmp_path):
     root = str(tmp_path)
     golden.store(spark).orders.write.parquet(f"{root}/order_headers.parquet")
