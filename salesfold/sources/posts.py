@@ -26,9 +26,11 @@ BODY_EMPTY = "body is an empty JSON array"
 
 #: Bytes of stored posts for each task that parses them.
 PARSE_BYTES = 32 << 20
+#: Bytes of body text for each task that cuts them in Python, which holds a task's posts several times over.
+CUT_BYTES = 16 << 20
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
+def distinct_posts(posts: DataFrame, least_parts: int = 1) -> DataFrame:
     """One row per ``post_id``: repeated deliveries of a post are exact copies.
 
     The posts are hash-partitioned by ``post_id`` first, into one part per core of
@@ -36,11 +38,11 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     costs far more CPU than the bytes suggest, so the partition count is fixed here rather than
     left to adaptive coalescing (which sizes partitions by bytes and would parse
     everything in a task or two); the de-duplication reuses that partitioning,
-    so there is one shuffle.
+    so there is one shuffle.  There are at least ``least_parts`` parts.
     """
     size = posts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     needed = size // PARSE_BYTES if size < 1 << 60 else 1  # an unknown size is reported as a huge one
-    parts = max(posts.sparkSession.sparkContext.defaultParallelism, needed)
+    parts = max(posts.sparkSession.sparkContext.defaultParallelism, needed, least_parts)
     return posts.repartition(parts, "post_id").dropDuplicates(["post_id"])
 
 
@@ -86,8 +88,11 @@ def parse_order_posts(posts: DataFrame) -> DataFrame:
     """``post_id, received_at, pos, record``: each element of each non-empty array body as JSON text.
 
     The text is cut from the body, since Spark's parsers round numbers of more than 38 digits.
+    The posts are dealt out by the length of their texts, which stored files don't tell: JSON
+    compresses well.  So a task's memory does not grow with the feed.
     """
-    posts = distinct_posts(posts)
+    text = posts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    posts = distinct_posts(posts, least_parts=text // CUT_BYTES)
     posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kind = F.schema_of_variant(F.try_parse_json("body"))
     arrays = posts.select("post_id", "received_at", F.when(kind.startswith("ARRAY"), F.col("body")).alias("body"))

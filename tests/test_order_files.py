@@ -15,6 +15,7 @@ from salesfold import jobs
 from salesfold.operators.changes import ChangeFeed
 from salesfold.operators.history import order_history, orders_as_of
 from salesfold.plans import replay
+from salesfold.sources import posts as raw_posts
 from salesfold.sources.files import read_order_files, stream_order_files
 from salesfold.sources.posts import element_texts, parse_order_posts
 from salesfold.sources.store import read_posts, read_store
@@ -104,6 +105,16 @@ def test_parsed_records_equal_the_bodies(spark, odd):
     assert got == want
 
 
+def test_posts_are_dealt_out_by_the_length_of_their_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_posts, "CUT_BYTES", 1000, raising=False)
+    body = F.concat(F.lit('["'), F.repeat(F.lit("a"), 996), F.lit('"]'))  # stored in far fewer bytes
+    path = str(tmp_path / "posts.parquet")
+    spark.range(50).select(F.col("id").alias("post_id"), F.lit(dt.datetime(2024, 4, 1)).alias("received_at"),
+                           body.alias("body")).write.parquet(path)
+    tasks = parse_order_posts(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and sum(r[1] for r in tasks) == 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_retried_posts_equal_the_model(spark, data_root, folder, tmp_path, monkeypatch):
     d = f"{data_root}/{folder}"
