@@ -121,26 +121,32 @@ def merge_lines(stored: DataFrame, records: DataFrame, lines: DataFrame, deletes
     if replace_lines:
         return _replace_lines(stored, outcomes, lines)
     last_delete = outcomes.select("order_id", "last_delete")
-    wiped = last_delete.where(F.col("last_delete").isNotNull()).select("order_id", F.lit(True).alias("_wiped"))
     cand = (lines.where(F.col("order_id").isNotNull())
             .join(last_delete, "order_id", "inner")
             .where(F.col("last_delete").isNull() | (post_rank() >= F.col("last_delete"))))
     if not upserts:
         cand = cand.limit(0)
     rank = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("p"), F.col("pos").alias("pos"))
-    changed = materialize(cand.groupBy("order_id", "line_no").agg(
-        F.max(F.struct(rank.alias("r"), *_LINE_VALUES)).alias("win"),
-        F.min("received_at").alias("first_at")), "line-changes")
-    hit = F.col("win").isNotNull()
-    # one pass over the stored lines: dropped when their order was deleted,
+    sent = cand.select("order_id", "line_no", F.struct(rank.alias("r"), *_LINE_VALUES).alias("win"), "received_at")
+    # the stored lines of changed orders, by key only: what is sent for them is no insert
+    held = stored.select("order_id", "line_no").join(last_delete, "order_id").select(
+        "order_id", "line_no", F.col("last_delete").isNotNull().alias("wiped"))
+    changed = materialize(
+        sent.unionByName(held, allowMissingColumns=True).groupBy("order_id", "line_no")
+        .agg(F.max("win").alias("win"), F.min("received_at").alias("first_at"), F.max("wiped").alias("wiped"))
+        .where(F.col("win").isNotNull() | F.col("wiped")), "line-changes")
+    # one pass over the stored lines, in one join: dropped when their order was deleted,
     # replaced when the feed sends the same line number, kept otherwise
-    kept = (stored.join(wiped, "order_id", "left").where(F.col("_wiped").isNull())
-            .join(changed, ["order_id", "line_no"], "left")
+    hits = changed.where(F.col("wiped").isNotNull()).select(
+        F.col("order_id").alias("_order"), F.col("line_no").alias("_line"), "wiped",
+        F.when(~F.col("wiped"), F.col("win")).alias("win"))
+    hit = F.col("win").isNotNull()
+    kept = (stored.join(hits, (F.col("order_id") == F.col("_order")) & F.col("line_no").eqNullSafe(F.col("_line")), "left")
+            .where(~F.coalesce("wiped", F.lit(False)))
             .select("order_id", "line_no",
                     *[F.when(hit, F.col(f"win.{c}")).otherwise(F.col(c)).alias(c) for c in _LINE_VALUES],
                     "created_at"))
-    stored_keys = stored.select("order_id", "line_no").join(wiped, "order_id", "left_anti")
-    inserted = changed.join(stored_keys, ["order_id", "line_no"], "left_anti").select(
+    inserted = changed.where(hit & F.coalesce("wiped", F.lit(True))).select(
         "order_id", "line_no", *[F.col(f"win.{c}").alias(c) for c in _LINE_VALUES],
         F.col("first_at").alias("created_at"))
     return kept.unionByName(inserted)

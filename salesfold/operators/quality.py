@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesfold import schemas
-from salesfold.sources.store import Store
+from salesfold.sources.store import Store, materialize
 
 
 def _row_key(table: str) -> F.Column:
@@ -71,10 +71,12 @@ def _orphans(child: DataFrame, table: str, ref: str, parent: DataFrame, key: str
     """Rows of ``child`` whose ``ref`` the parent lacks.
 
     The missing keys are found among the distinct ones, so a key that very many
-    rows share is looked up once.
+    rows share is looked up once.  They are written first: Spark then knows how few
+    they are, and does not shuffle ``child`` to find their rows.
     """
     parent_keys = parent.select(F.col(key).alias(ref)).where(F.col(ref).isNotNull())
-    missing = child.select(ref).where(F.col(ref).isNotNull()).distinct().join(parent_keys, ref, "left_anti")
+    missing = materialize(
+        child.select(ref).where(F.col(ref).isNotNull()).distinct().join(parent_keys, ref, "left_anti"), "missing-keys")
     return _violations(child.join(missing, ref, "left_semi"), table, rule, F.lit(True))
 
 

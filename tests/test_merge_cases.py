@@ -90,6 +90,15 @@ def test_fewer_lines_leave_stale_lines_unless_replaced(spark):
     assert ("o1", 2) not in t["lines"] and t["lines"][("o1", 1)].created_at == T0
 
 
+def test_stored_lines_meet_all_changes_in_one_join(spark):
+    """Each further join would shuffle the whole table again once the changes are many."""
+    st = golden.store(spark)
+    feed = ChangeFeed(golden.posts(spark, SAMPLE), st.products)
+    merged = replay_feed(st, feed).lines
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert merged.where("order_id = 'o1'").count() == 0
+
+
 def test_null_vat_replaces_old_value(spark):
     _, t = run(spark, [order("o3", "c2", "Birch", "2024-01-31", 100, [line("s3", "Lime", 4, 25, 100, None)])])
     assert t["lines"][("o3", 1)].vat is None and t["lines"][("o3", 1)].created_at == golden.AUDIT
