@@ -400,10 +400,11 @@ def retry_rejected_posts(spark: SparkSession, tables_dir: str, date_format: str
     ``post_outcomes`` and the ``quarantine`` of those that fail again.
     """
     store, feed = _feed(spark, tables_dir)
-    first = replay.commit_store(replay.replay_feed(store, feed), scratch_dir(spark, "before-retry"))
-    store = replay.read_committed(spark, first)
+    rejected = materialize(feed.rejected_posts(), "rejected-posts")
+    # no report reads these tables, so they are not sorted as a committed version is
+    store = Store(*[materialize(df, f"before-retry-{name}") for name, df in replay.replay_feed(store, feed).as_dict().items()])
     out_dir = out_dir or scratch_dir(spark, "retry")
-    replay.ingest_feed(store, ChangeFeed(feed.rejected_posts(), store.products, date_format), out_dir)
+    replay.ingest_feed(store, ChangeFeed(rejected, store.products, date_format), out_dir)
     return replay.read_committed(spark, out_dir).orders
 
 

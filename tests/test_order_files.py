@@ -115,6 +115,19 @@ def test_posts_are_dealt_out_by_the_length_of_their_texts(spark, tmp_path, monke
     assert len(tasks) > 8 and sum(r[1] for r in tasks) == 50
 
 
+def test_a_retry_reads_only_the_rejected_posts(spark, sf0001, tmp_path, monkeypatch):
+    read = []
+
+    class Feed(ChangeFeed):
+        def __init__(self, posts, *args):
+            read.append(posts.inputFiles())
+            super().__init__(posts, *args)
+
+    monkeypatch.setattr(jobs, "ChangeFeed", Feed)
+    jobs.retry_rejected_posts(spark, sf0001, out_dir=str(tmp_path / "retry"))
+    assert len(read) == 2 and read[1] and not set(read[0]) & set(read[1])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_retried_posts_equal_the_model(spark, data_root, folder, tmp_path, monkeypatch):
     d = f"{data_root}/{folder}"
