@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,19 +95,27 @@ def train(labelled: DataFrame, suffixes: DataFrame, per_class: int = 10000) -> P
     """Boosted trees from ``labelled`` (url, host, path, blocked 0/1 or null); None if only one label occurs.
 
     Most urls without a label are ordinary: each teaches so with a weight of ``UNCLEAR_WEIGHT``, so that
-    unwanted ones among them do not outweigh labelled ones like them.
+    unwanted ones among them do not outweigh labelled ones like them.  Where unwanted urls are in the majority,
+    those without a label teach nothing: boosting would learn even light ones as exceptions.
     At most about ``per_class`` urls of each label, and without one, are used, drawn by a hash of the url.
     """
     kinds = labelled.withColumn("kind", F.coalesce("blocked", F.lit(-1)))
     rows = sample_per_class(kinds, "kind", ["url"], per_class)
     if rows.where("kind >= 0").select("kind").distinct().count() < 2:
         return None
-    rows = lexical_features(rows, suffixes).select(
-        *FEATURES, (F.col("kind") == 1).cast("double").alias("label"),
-        F.when(F.col("kind") < 0, UNCLEAR_WEIGHT).otherwise(1.0).alias("weight"))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    rows = assembler.transform(lexical_features(rows, suffixes))
+    regions = DecisionTreeClassifier(maxDepth=4, seed=7, featuresCol="features", labelCol="kind", leafCol="region",
+                                     minWeightFractionPerNode=0.02).fit(rows.where("kind >= 0"))
+    unwanted = (regions.transform(assembler.transform(lexical_features(kinds, suffixes))).groupBy("region")
+                .agg(F.count_if(F.col("kind") == 1).alias("unwanted"), F.count("*").alias("urls"))
+                .where("2 * unwanted > urls").collect())  # at most 16 regions
+    rows = regions.transform(rows).where((F.col("kind") >= 0) | ~F.col("region").isin([r.region for r in unwanted]))
+    rows = rows.select(*FEATURES, (F.col("kind") == 1).cast("double").alias("label"),
+                       F.when(F.col("kind") < 0, UNCLEAR_WEIGHT).otherwise(1.0).alias("weight"))
     trees = GBTClassifier(maxDepth=4, maxIter=20, stepSize=0.2, seed=7, featuresCol="features", labelCol="label",
                           weightCol="weight", minWeightFractionPerNode=0.02)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(rows)
+    return Pipeline(stages=[assembler, trees]).fit(rows)
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, suffixes: DataFrame) -> DataFrame:
