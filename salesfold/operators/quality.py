@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 from functools import reduce
+from operator import and_, or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,43 +42,45 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     Rules: ``not_null:<column>`` per row; ``duplicate_key`` once per repeated
     non-null key; ``orphan:<parent>`` for a non-null reference the parent table
     lacks.  All NOT NULL rules of a table are checked in one pass (an array of
-    the broken rules per row, exploded), so each table is scanned once for them,
-    once for its keys and once per foreign key it holds or serves.
+    the broken rules per row, exploded).  Its filter only asks for nulls, so
+    Parquet skips every row group that has none.
     """
     parts = []
     for table, schema in schemas.STORE.items():
-        df = tables[table]
         required = [f.name for f in schema.fields if not f.nullable]
         broken = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]),
                           lambda r: r.isNotNull())
-        parts.append(df.select(_row_key(table).alias("row_key"), broken.alias("_broken"))
-                     .where(F.size("_broken") > 0)
-                     .select(F.lit(table).alias("table_name"), F.explode("_broken").alias("rule"), "row_key"))
-        keys = schemas.KEYS[table]
-        dup = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-               .groupBy(*keys).count().where(F.col("count") > 1))
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"),
-                                _row_key(table).alias("row_key")))
-    orders, lines = tables["order_headers"], tables["order_lines"]
-    parts.append(_orphans(orders, "order_headers", "client_id", tables["client_registry"], "client_id",
-                          "orphan:client_registry"))
-    parts.append(_orphans(lines, "order_lines", "order_id", orders, "order_id", "orphan:order_headers"))
-    parts.append(_orphans(lines, "order_lines", "sku", tables["product_catalog"], "sku",
-                          "orphan:product_catalog"))
+        parts.append(tables[table].where(reduce(or_, [F.col(c).isNull() for c in required]))
+                     .select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                             _row_key(table).alias("row_key")))
+    lines, keys = tables["order_lines"], schemas.KEYS["order_lines"]
+    repeated = (lines.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+                .groupBy(*keys).count().where(F.col("count") > 1))
+    parts.append(_violations(repeated, "order_lines", "duplicate_key", F.lit(True)))
+    for child, ref, parent in (("order_headers", "client_id", "client_registry"),
+                               ("order_lines", "order_id", "order_headers"),
+                               ("order_lines", "sku", "product_catalog")):
+        parts += _key_violations(tables, child, ref, parent)
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, table: str, ref: str, parent: DataFrame, key: str, rule: str) -> DataFrame:
-    """Rows of ``child`` whose ``ref`` the parent lacks.
+def _key_violations(tables: dict[str, DataFrame], child: str, ref: str, parent: str) -> list[DataFrame]:
+    """Repeated keys of ``parent``, and rows of ``child`` whose ``ref`` it lacks.
 
-    The missing keys are found among the distinct ones, so a key that very many
-    rows share is looked up once.  They are written first: Spark then knows how few
-    they are, and does not shuffle ``child`` to find their rows.
+    Both follow from how often the parent holds each key that either table names, so
+    one count serves both, and a key that very many rows share is looked up once.  The
+    keys at fault are written first: Spark then knows how few they are, and does not
+    shuffle ``child`` to find their rows.
     """
-    parent_keys = parent.select(F.col(key).alias(ref)).where(F.col(ref).isNotNull())
-    missing = materialize(
-        child.select(ref).where(F.col(ref).isNotNull()).distinct().join(parent_keys, ref, "left_anti"), "missing-keys")
-    return _violations(child.join(missing, ref, "left_semi"), table, rule, F.lit(True))
+    (key,) = schemas.KEYS[parent]
+    named = (tables[parent].select(F.col(key).alias("_key"), F.lit(1).alias("_held"))
+             .unionByName(tables[child].select(F.col(ref).alias("_key"), F.lit(0).alias("_held"))))
+    faults = materialize(named.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.sum("_held").alias("_held"))
+                         .where(F.col("_held") != 1), "key-faults")
+    repeated = faults.where(F.col("_held") > 1).select(F.col("_key").alias(key))
+    missing = faults.where(F.col("_held") == 0).select(F.col("_key").alias(ref))
+    return [_violations(repeated, parent, "duplicate_key", F.lit(True)),
+            _violations(tables[child].join(missing, ref, "left_semi"), child, f"orphan:{parent}", F.lit(True))]
 
 
 @F.pandas_udf(T.StringType())

@@ -5,7 +5,7 @@ import golden
 from pyspark.sql import functions as F
 
 from salesfold.operators import quality
-from salesfold.sources.store import Store, write_store
+from salesfold.sources.store import Store, read_store, write_store
 
 
 def test_check_constraints_finds_every_broken_row(spark, tmp_path):
@@ -35,3 +35,21 @@ def test_check_constraints_finds_every_broken_row(spark, tmp_path):
 
 def test_clean_store_has_no_violations(spark):
     assert quality.check_constraints(golden.store(spark).as_dict()).count() == 0
+
+
+def test_repeated_parents_and_rows_without_references(spark):
+    st = golden.store(spark)
+    null = F.lit(None).cast("string")
+    lines = st.lines.withColumn("sku", F.when(F.col("line_no") == 2, null).otherwise(F.col("sku")))
+    twice = Store(st.clients.unionByName(st.clients), st.products.unionByName(st.products.where("sku = 's1'")),
+                  st.orders, lines.unionByName(lines.where("order_id = 'o2'")))
+    assert sorted(map(tuple, quality.check_constraints(twice.as_dict()).collect())) == [
+        *[("client_registry", "duplicate_key", c) for c, _ in golden.CLIENTS],
+        ("order_lines", "duplicate_key", "o2/1"), ("order_lines", "not_null:sku", "o1/2"),
+        ("product_catalog", "duplicate_key", "s1")]
+
+
+def test_not_null_rules_skip_row_groups_without_nulls(spark, tmp_path):
+    stored = read_store(spark, golden.write(spark, str(tmp_path))).as_dict()
+    plan = quality.check_constraints(stored)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("PushedFilters: [Or(") == len(stored)
