@@ -387,7 +387,11 @@ def load_order_files(spark: SparkSession, tables_dir: str, path: str, out_dir: s
     """
     store = read_store(spark, tables_dir)
     out_dir = out_dir or scratch_dir(spark, "load")
-    replay.ingest_feed(store, ChangeFeed(read_order_files(spark, path), store.products), out_dir)
+    feed = ChangeFeed(read_order_files(spark, path), store.products)
+    # opening many small files costs more than reading them, so each is opened once; rejected
+    # posts go to the quarantine as they were judged, even if a file has changed since
+    feed.posts = materialize(feed.posts, "order-files")
+    replay.ingest_feed(store, feed, out_dir)
     return replay.read_committed(spark, out_dir).orders
 
 

@@ -61,6 +61,26 @@ def test_files_give_the_replayed_tables(spark, sf001, landed, tmp_path):
     assert rejected == rows(jobs.validate_order_posts(spark, sf001)) != []
 
 
+def test_each_file_is_opened_once(spark, sf0001, tmp_path, monkeypatch):
+    feeds = []
+
+    class Feed(ChangeFeed):
+        def __init__(self, *args):
+            super().__init__(*args)
+            feeds.append(self)
+
+    monkeypatch.setattr(jobs, "ChangeFeed", Feed)
+    folder, out = tmp_path / "files", str(tmp_path / "out")
+    folder.mkdir()
+    bodies = {1: '[{"id": "cut sho', 2: "[]"}  # made up for the test: neither can be loaded
+    for i, body in bodies.items():
+        (folder / f"1700000000000000-{i}.json").write_text(body)
+    jobs.load_order_files(spark, sf0001, str(folder), out)
+    (feed,) = feeds
+    assert not [f for f in feed.rejected_posts().inputFiles() if str(folder) in f]
+    assert {r.post_id: r.body for r in spark.read.parquet(os.path.join(out, "quarantine.parquet")).collect()} == bodies
+
+
 def test_a_stream_of_files_gives_the_replayed_tables(spark, sf001, landed, tmp_path):
     state, checkpoint = str(tmp_path / "state"), str(tmp_path / "checkpoint")
     for _ in range(2):  # the second run finds no new file
